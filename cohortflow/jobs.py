@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortflow.plans import funnel
+from cohortflow.plans import funnel, retention, revenue, significance, value
 from cohortflow.sources import tables
 
 AS_OF = "2026-06-30"
@@ -89,3 +89,163 @@ def approx_funnel_by_channel(spark: SparkSession, base_dir: str) -> DataFrame:
 def approx_median_time_to_convert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate median days to activate and to subscribe per channel."""
     return funnel.approx_median_time_to_convert(_steps(spark, base_dir))
+
+
+# Conversion statistics ----------------------------------------------------------
+
+def _channel_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return funnel.funnel_by(_steps(spark, base_dir), [funnel.CHANNEL])
+
+
+def conversion_ci(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Wilson interval of each channel's overall conversion."""
+    return significance.conversion_ci(_channel_counts(spark, base_dir), alpha=ALPHA)
+
+
+def activation_ci(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Wilson interval of each channel's activation rate."""
+    return significance.activation_ci(_channel_counts(spark, base_dir), alpha=ALPHA)
+
+
+def conversion_ci_by_signup_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Wilson interval of overall conversion per signup month."""
+    counts = funnel.funnel_by(funnel.with_signup_month(_steps(spark, base_dir)), ["signup_month"])
+    return significance.rate_interval(counts, "signup_month", "subscribed", ALPHA)
+
+
+def conversion_significance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """z-test of the baseline channel's conversion against every other channel."""
+    return significance.conversion_significance(_channel_counts(spark, base_dir), BASELINE, alpha=ALPHA)
+
+
+def pairwise_significance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """z-test of conversion for every pair of channels."""
+    return significance.pairwise_significance(_channel_counts(spark, base_dir), alpha=ALPHA)
+
+
+def significance_vs_best(spark: SparkSession, base_dir: str) -> DataFrame:
+    """z-test of the best-converting channel against every other channel."""
+    return significance.significance_vs_best(_channel_counts(spark, base_dir), alpha=ALPHA)
+
+
+def ci_separation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether the baseline's interval lies wholly above each other channel's."""
+    ci = significance.conversion_ci(_channel_counts(spark, base_dir), alpha=ALPHA)
+    return significance.ci_separation(ci, BASELINE)
+
+
+# Retention ------------------------------------------------------------------------
+
+def _checkpoints(spark: SparkSession, base_dir: str) -> DataFrame:
+    return retention.retention_checkpoints(tables.read_subscriptions(spark, base_dir), AS_OF, MAX_OFFSET)
+
+
+def retention_checkpoints(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per subscription and observed monthly checkpoint."""
+    return _checkpoints(spark, base_dir)
+
+
+def cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Censored survival triangle per start month and offset."""
+    return retention.cohort_retention(_checkpoints(spark, base_dir))
+
+
+def stable_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Retention cells with at least 15 observable subscriptions."""
+    return retention.stable_cohorts(retention.cohort_retention(_checkpoints(spark, base_dir)))
+
+
+def retention_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stable retention cells as a cohort-by-offset table."""
+    stable = retention.stable_cohorts(retention.cohort_retention(_checkpoints(spark, base_dir)))
+    return retention.retention_matrix(stable, MAX_OFFSET)
+
+
+def retention_by_channel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Retention per channel and offset."""
+    return retention.retention_by_channel(_checkpoints(spark, base_dir))
+
+
+def retention_by_channel_cohort(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Survival triangle per channel."""
+    return retention.retention_by_channel_cohort(_checkpoints(spark, base_dir))
+
+
+def retention_by_offset(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One pooled retention curve."""
+    return retention.retention_by_offset(_checkpoints(spark, base_dir))
+
+
+# Revenue movements ------------------------------------------------------------------
+
+def subscription_movements(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Subscriptions started, churned and active per calendar month."""
+    return revenue.subscription_movements(spark, tables.read_subscriptions(spark, base_dir),
+                                          PERIOD_START, PERIOD_END)
+
+
+def mrr_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly recurring revenue per month end and channel."""
+    return revenue.mrr_by_month(tables.read_subscriptions(spark, base_dir), PERIOD_START, PERIOD_END)
+
+
+# Lifetime value -------------------------------------------------------------------------
+
+def subscriber_tenure(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tenure of each subscription in 30-day months."""
+    return value.subscriber_tenure(tables.read_subscriptions(spark, base_dir), AS_OF)
+
+
+def channel_ltv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lifetime value to date per channel."""
+    return value.channel_ltv(tables.read_subscriptions(spark, base_dir), AS_OF)
+
+
+def ltv_by_cohort_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lifetime value to date per start month."""
+    return value.ltv_by_cohort_month(tables.read_subscriptions(spark, base_dir), AS_OF)
+
+
+def _ratios(spark: SparkSession, base_dir: str) -> DataFrame:
+    return value.ltv_to_cac(value.channel_ltv(tables.read_subscriptions(spark, base_dir), AS_OF),
+                            tables.read_costs(spark, base_dir))
+
+
+def ltv_to_cac(spark: SparkSession, base_dir: str) -> DataFrame:
+    """LTV per unit of acquisition cost for channels with a cost."""
+    return _ratios(spark, base_dir)
+
+
+def ltv_cac_tiers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """LTV:CAC ratio bands and the healthy flag."""
+    return value.ltv_cac_tiers(_ratios(spark, base_dir))
+
+
+def budget_recommendation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Channel to shift budget from and to."""
+    return value.budget_recommendation(_ratios(spark, base_dir))
+
+
+def channel_tenure_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean tenure in days, censored at the latest event date."""
+    return value.channel_tenure_days(tables.read_subscriptions(spark, base_dir),
+                                     tables.read_events(spark, base_dir))
+
+
+def approx_tenure_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate tenure quartiles per channel."""
+    return value.approx_tenure_quantiles(tables.read_subscriptions(spark, base_dir), AS_OF)
+
+
+def bootstrap_ltv_interval(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bootstrap interval of each channel's mean lifetime value."""
+    return value.bootstrap_ltv_interval(tables.read_subscriptions(spark, base_dir), AS_OF)
+
+
+def channel_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Conversion, interval, value to date and LTV:CAC per channel."""
+    counts = _channel_counts(spark, base_dir)
+    subs = tables.read_subscriptions(spark, base_dir)
+    ltv = value.channel_ltv(subs, AS_OF)
+    tiers = value.ltv_cac_tiers(value.ltv_to_cac(ltv, tables.read_costs(spark, base_dir)))
+    return value.channel_scorecard(counts, significance.conversion_ci(counts, alpha=ALPHA), ltv, tiers)

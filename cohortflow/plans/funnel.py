@@ -149,23 +149,22 @@ def volume_vs_quality(funnel: DataFrame, by: str = CHANNEL) -> DataFrame:
     """Ranks by signups and by conversion, each relative to the best converter.
 
     The best converter has the highest overall conversion, ties going to the
-    smallest channel text with NULL last. It is one row, attached to every
-    channel as a broadcast.
+    smallest channel text with NULL last. Its signups and conversion enter every
+    row as scalar subqueries.
     """
-    best = funnel.agg(F.min(F.struct(
-        (-F.col("overall_conversion_pct")).alias("_neg_pct"),
-        F.col(by).isNull().alias("_null_last"),
-        F.col(by).alias("_channel"),
-        F.col("signups").alias("_signups"),
-        F.col("overall_conversion_pct").alias("_pct"))).alias("_best")).select(
-            F.col("_best._signups").alias("best_signups"), F.col("_best._pct").alias("best_pct"))
+    best = funnel.select(F.min(F.struct(
+        (-F.col("overall_conversion_pct")).alias("neg_pct"),
+        F.col(by).isNull().alias("null_last"),
+        F.col(by).alias("channel"),
+        F.col("signups").alias("signups"),
+        F.col("overall_conversion_pct").alias("pct")))).scalar()
+    best_signups, best_pct = best.getField("signups"), best.getField("pct")
     ranked = rank_descending(funnel.select(by, "signups", "overall_conversion_pct"), "signups", "volume_rank")
     ranked = rank_descending(ranked, "overall_conversion_pct", "quality_rank")
-    return ranked.crossJoin(F.broadcast(best)).select(
+    return ranked.select(
         by, "signups", "overall_conversion_pct", "volume_rank", "quality_rank",
-        (F.col("signups") / F.col("best_signups")).alias("volume_vs_best"),
-        F.when(F.col("best_pct") != 0, F.col("overall_conversion_pct") / F.col("best_pct"))
-        .alias("conversion_vs_best"))
+        (F.col("signups") / best_signups).alias("volume_vs_best"),
+        F.when(best_pct != 0, F.col("overall_conversion_pct") / best_pct).alias("conversion_vs_best"))
 
 
 def approx_funnel_by_channel(users: DataFrame, events: DataFrame, by: str = CHANNEL,

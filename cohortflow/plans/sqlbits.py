@@ -67,3 +67,41 @@ counts AS (
 )
 SELECT *, {funnel_measures_sql()}
 FROM counts"""
+
+
+def two_sided_p_sql(abs_z: str, terms: int = 120, depth: int = 80) -> str:
+    """``2 * (1 - Phi(abs_z))`` in plain SQL, for a non-negative column name.
+
+    Below 6 it uses Marsaglia's series ``Phi(z) = 1/2 + phi(z) * sum z^(2k+1)/(2k+1)!!``
+    in nested form; from 6 up, the continued fraction of ``erfc``.
+    """
+    series = "1"
+    for k in range(terms, 0, -1):
+        series = f"(1 + {abs_z} * {abs_z} / {2 * k + 1} * {series})"
+    x = f"({abs_z} / sqrt(2))"
+    fraction = x
+    for n in range(depth, 0, -1):
+        fraction = f"({x} + {n / 2!r} / {fraction})"
+    small = f"(1 - 2 * exp(-{abs_z} * {abs_z} / 2) / sqrt(2 * pi()) * {abs_z} * {series})"
+    large = f"(exp(-{x} * {x}) / sqrt(pi()) / {fraction})"
+    return f"CASE WHEN {abs_z} = 0 THEN 1.0 WHEN {abs_z} < 6 THEN {small} ELSE {large} END"
+
+
+def z_test_sql(ka: str, na: str, kb: str, nb: str, c: float, alpha: float) -> str:
+    """Select list of the two-proportion test columns, from a subquery with columns
+    ``rate_a, rate_b, se, z`` computed by :func:`z_test_inputs_sql`."""
+    half = f"({c!r} * sqrt(rate_a * (1 - rate_a) / {na} + rate_b * (1 - rate_b) / {nb}))"
+    p = two_sided_p_sql("abs(z)")
+    return (f"rate_a, rate_b, 100 * (rate_b - rate_a) AS diff_pp,\n"
+            f"       100 * (rate_b - rate_a - {half}) AS ci_low_pp,\n"
+            f"       100 * (rate_b - rate_a + {half}) AS ci_high_pp, z,\n"
+            f"       {p} AS p_value,\n"
+            f"       ({p}) < {alpha!r} AS significant")
+
+
+def z_test_inputs_sql(ka: str, na: str, kb: str, nb: str) -> str:
+    q = f"(CAST({ka} + {kb} AS DOUBLE) / ({na} + {nb}))"
+    se = f"sqrt({q} * (1 - {q}) * (1.0 / {na} + 1.0 / {nb}))"
+    return (f"CAST({ka} AS DOUBLE) / {na} AS rate_a, CAST({kb} AS DOUBLE) / {nb} AS rate_b,\n"
+            f"       CASE WHEN {se} > 0 THEN (CAST({kb} AS DOUBLE) / {nb} - CAST({ka} AS DOUBLE) / {na}) / {se}"
+            f" ELSE 0.0 END AS z")
