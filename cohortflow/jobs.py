@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortflow.plans import funnel, retention, revenue, significance, value
+from cohortflow.plans import checks, funnel, retention, revenue, significance, value
 from cohortflow.sources import tables
 
 AS_OF = "2026-06-30"
@@ -249,3 +249,77 @@ def channel_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
     ltv = value.channel_ltv(subs, AS_OF)
     tiers = value.ltv_cac_tiers(value.ltv_to_cac(ltv, tables.read_costs(spark, base_dir)))
     return value.channel_scorecard(counts, significance.conversion_ci(counts, alpha=ALPHA), ltv, tiers)
+
+
+# Data-quality checks ------------------------------------------------------------------
+
+def _raw(spark: SparkSession, base_dir: str):
+    return (tables.read_users(spark, base_dir), tables.read_events(spark, base_dir),
+            tables.read_subscriptions(spark, base_dir))
+
+
+def check_unique_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Primary-key values held by more than one row."""
+    return checks.check_unique_keys(*_raw(spark, base_dir))
+
+
+def check_required(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows with a NULL in a required column."""
+    return checks.check_required(*_raw(spark, base_dir))
+
+
+def check_event_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Event rows whose name is not a funnel step."""
+    return checks.check_event_names(tables.read_events(spark, base_dir))
+
+
+def check_event_window(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Events dated outside the observed period."""
+    return checks.check_event_window(tables.read_events(spark, base_dir), PERIOD_START, PERIOD_END)
+
+
+def check_orphans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Events and subscriptions of unknown users."""
+    return checks.check_orphans(*_raw(spark, base_dir))
+
+
+def check_skipped_steps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Users who reached a step without the one before it."""
+    return checks.check_skipped_steps(tables.read_events(spark, base_dir))
+
+
+def check_subscription_starts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Subscriptions without a subscribed event on their start date."""
+    return checks.check_subscription_starts(tables.read_subscriptions(spark, base_dir),
+                                            tables.read_events(spark, base_dir))
+
+
+def check_result_bounds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Funnel-by-channel rows that break the funnel's bounds."""
+    return checks.check_result_bounds(_channel_counts(spark, base_dir))
+
+
+def check_retention_monotonic(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cohort cells where retention rises with the offset."""
+    return checks.check_retention_monotonic(retention.cohort_retention(_checkpoints(spark, base_dir)))
+
+
+def check_churn_order(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Subscriptions that end before they start."""
+    return checks.check_churn_order(tables.read_subscriptions(spark, base_dir))
+
+
+def check_channel_consistency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Subscriptions whose channel differs from their user's."""
+    return checks.check_channel_consistency(tables.read_subscriptions(spark, base_dir),
+                                            tables.read_users(spark, base_dir))
+
+
+def validation_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Offending-row counts of the nine schema and funnel checks."""
+    return checks.validation_summary(*_raw(spark, base_dir))
+
+
+def late_event_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per event day, rows that arrived more than a week late."""
+    return checks.late_event_report(tables.read_raw_events(spark, base_dir))
