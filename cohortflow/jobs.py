@@ -12,7 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortflow.plans import checks, funnel, retention, revenue, significance, value
+from cohortflow.plans import checks, funnel, report, retention, revenue, significance, value
+from cohortflow.session import scratch_path
+from cohortflow.sources import snapshot
 from cohortflow.sources import tables
 
 AS_OF = "2026-06-30"
@@ -323,3 +325,64 @@ def validation_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def late_event_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per event day, rows that arrived more than a week late."""
     return checks.late_event_report(tables.read_raw_events(spark, base_dir))
+
+
+# Loading, cleaning and snapshots ----------------------------------------------------------
+
+def load_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Events in the fixed analysis schema (users and subscriptions load alongside)."""
+    return tables.load_tables(spark, base_dir).events
+
+
+def dedupe_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each delivered event once."""
+    return snapshot.dedupe_events(tables.read_raw_events(spark, base_dir))
+
+
+def quarantine_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Event rows unfit for the funnel with the first reason each fails."""
+    return snapshot.quarantine_events(tables.read_raw_events(spark, base_dir),
+                                      tables.read_users(spark, base_dir), PERIOD_START, PERIOD_END)
+
+
+def store_quarantine(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Write the quarantined event rows as a new committed version under ``root``."""
+    root = root or scratch_path(spark, "quarantine")
+    snapshot.write_versioned(spark, {"events": quarantine_events(spark, base_dir)}, root)
+    return snapshot.read_versioned(spark, root, "events")
+
+
+def assign_event_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Events renumbered 1..N in insert order."""
+    return snapshot.assign_event_ids(tables.read_raw_events(spark, base_dir))
+
+
+def write_snapshot(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Store users, events and subscriptions as a new snapshot under ``root``."""
+    data = tables.load_tables(spark, base_dir, with_costs=False)
+    root = root or scratch_path(spark, "snapshot")
+    return snapshot.write_snapshot(spark, {"users": data.users, "events": data.events,
+                                           "subscriptions": data.subscriptions}, root)
+
+
+def ingest_snapshot(spark: SparkSession, base_dir: str, snapshot_root: str | None = None,
+                    quarantine_root: str | None = None) -> DataFrame:
+    """The whole build: type, de-duplicate, validate, quarantine and store."""
+    return snapshot.ingest_snapshot(
+        spark, tables.read_users(spark, base_dir), tables.read_raw_events(spark, base_dir),
+        tables.read_subscriptions(spark, base_dir),
+        snapshot_root or scratch_path(spark, "snapshot"),
+        quarantine_root or scratch_path(spark, "quarantine"), PERIOD_START, PERIOD_END)
+
+
+# Reports ------------------------------------------------------------------------------------
+
+def run_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Row counts of the five core analyses run on one snapshot."""
+    summary, _ = report.run_report(tables.load_tables(spark, base_dir), AS_OF, MAX_OFFSET)
+    return summary
+
+
+def growth_review(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The whole growth review ending in a budget recommendation."""
+    return report.growth_review(tables.load_tables(spark, base_dir), AS_OF, BASELINE, ALPHA, MAX_OFFSET)
