@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortflow.plans import checks, funnel, report, retention, revenue, significance, value
 from cohortflow.session import scratch_path
 from cohortflow.sources import snapshot
+from cohortflow.streaming import landing
+from cohortflow.streaming import source as stream_source
+from cohortflow.streaming import state as stream_state
 from cohortflow.sources import tables
 
 AS_OF = "2026-06-30"
@@ -386,3 +389,54 @@ def run_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def growth_review(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole growth review ending in a budget recommendation."""
     return report.growth_review(tables.load_tables(spark, base_dir), AS_OF, BASELINE, ALPHA, MAX_OFFSET)
+
+
+# Streaming ------------------------------------------------------------------------------------
+# Each job streams the folder's event file to completion into fresh folders
+# under the checkpoint directory and returns the stored result.
+
+def streaming_event_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Land the event stream with each delivered event stored once."""
+    root = scratch_path(spark, "streaming_event_dedup")
+    query = landing.start_event_dedup(stream_source.event_stream(spark, base_dir),
+                                      f"{root}/events", f"{root}/checkpoint")
+    query.awaitTermination()
+    return landing.read_landed(spark, f"{root}/events")
+
+
+def streaming_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Validate arriving events; returns the quarantined rows with their reason."""
+    root = scratch_path(spark, "streaming_quarantine")
+    query = landing.start_quarantine(stream_source.event_stream(spark, base_dir),
+                                     tables.read_users(spark, base_dir), f"{root}/events",
+                                     f"{root}/checkpoint", PERIOD_START, PERIOD_END)
+    query.awaitTermination()
+    return landing.read_quarantined(spark, f"{root}/events")
+
+
+def streaming_step_dates_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-user latest step dates maintained by merging each batch."""
+    root = scratch_path(spark, "streaming_step_dates")
+    query = stream_state.start_step_dates_upsert(stream_source.event_stream(spark, base_dir),
+                                                 f"{root}/store", f"{root}/checkpoint")
+    query.awaitTermination()
+    return stream_state.read_step_dates(spark, f"{root}/store", tables.read_users(spark, base_dir))
+
+
+def streaming_funnel_by_channel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The per-channel funnel kept current over the event stream."""
+    root = scratch_path(spark, "streaming_funnel")
+    users = tables.read_users(spark, base_dir)
+    query = stream_state.start_funnel_by_channel(stream_source.event_stream(spark, base_dir), users,
+                                                 f"{root}/output", f"{root}/checkpoint")
+    query.awaitTermination()
+    return stream_state.read_funnel_by_channel(spark, f"{root}/output", users)
+
+
+def streaming_daily_step_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct users and rows per event day and step over the event stream."""
+    root = scratch_path(spark, "streaming_daily_counts")
+    for query in stream_state.start_daily_step_counts(stream_source.event_stream(spark, base_dir),
+                                                      f"{root}/output", f"{root}/checkpoint"):
+        query.awaitTermination()
+    return stream_state.read_daily_step_counts(spark, f"{root}/output")
