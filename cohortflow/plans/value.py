@@ -201,3 +201,20 @@ def bootstrap_ltv_interval(subscriptions: DataFrame, as_of: str, by: str = CHANN
     return joined.select(by, "n_subscribers", "avg_ltv",
                          F.col("ci_low").alias("ltv_ci_low"), F.col("ci_high").alias("ltv_ci_high"),
                          F.coalesce(F.col("n_resamples"), F.lit(0)).alias("n_resamples"))
+
+
+def _scorecard_sql() -> str:
+    from cohortflow.plans.funnel import FUNNEL_BY_CHANNEL_SQL
+    from cohortflow.plans.significance import CONVERSION_CI_SQL
+
+    return f"""SELECT f.acquisition_channel, f.signups, f.subscribed, f.overall_conversion_pct,
+       ci.ci_low_pct, ci.ci_high_pct, l.n_subscribers, l.avg_ltv,
+       t.estimated_cac, t.ltv_to_cac_ratio, t.tier
+FROM ({FUNNEL_BY_CHANNEL_SQL}) f
+LEFT JOIN ({CONVERSION_CI_SQL}) ci ON ci.acquisition_channel = f.acquisition_channel
+LEFT JOIN ({CHANNEL_LTV_SQL}) l ON l.acquisition_channel = f.acquisition_channel
+LEFT JOIN ({LTV_CAC_TIERS_SQL}) t ON t.acquisition_channel = f.acquisition_channel
+WHERE f.acquisition_channel IS NOT NULL"""
+
+
+CHANNEL_SCORECARD_SQL = _scorecard_sql()
