@@ -44,3 +44,13 @@ def join_to_keyed(left: DataFrame, keyed: DataFrame, key: str, how: str,
     left_cold = left.join(hot, key, "left_anti")
     return (left_hot.join(keyed_hot, key, how)
             .unionByName(left_cold.join(keyed, key, how)))
+
+
+def join_on_null_safe_key(left: DataFrame, right: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Join on ``key`` treating NULL as a value of its own (NULL matches NULL).
+
+    The right side's key is renamed first, so the join stays unambiguous even
+    when both sides are derived from the same table.
+    """
+    renamed = right.withColumnRenamed(key, "_right_key")
+    return left.join(renamed, left[key].eqNullSafe(renamed["_right_key"]), how).drop("_right_key")

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortflow.operators.joins import join_on_null_safe_key
+
 
 def rank_descending(df: DataFrame, value: str, rank_col: str) -> DataFrame:
     """Add ``rank_col``: 1 + number of rows whose ``value`` is strictly larger.
@@ -23,4 +25,4 @@ def rank_descending(df: DataFrame, value: str, rank_col: str) -> DataFrame:
     ranks = histogram.select(
         value,
         (F.coalesce(F.sum("_rows").over(above), F.lit(0)) + 1).cast("int").alias(rank_col))
-    return df.join(ranks, df[value].eqNullSafe(ranks[value]), "left").drop(ranks[value])
+    return join_on_null_safe_key(df, ranks, value)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from cohortflow.functions.dates import month_label
 from cohortflow.functions.exact import pct_1dp
-from cohortflow.operators.joins import join_to_keyed
+from cohortflow.operators.joins import join_on_null_safe_key, join_to_keyed
 from cohortflow.operators.quantiles import exact_median_by_histogram
 from cohortflow.operators.ranking import rank_descending
 from cohortflow.plans.sqlbits import STEP_DATES_CTE, funnel_by_sql
@@ -181,7 +181,7 @@ def approx_funnel_by_channel(users: DataFrame, events: DataFrame, by: str = CHAN
         F.approx_count_distinct(F.when(event_is("activated"), F.col("user_id")), rsd).alias("activated"),
         F.approx_count_distinct(F.when(event_is("subscribed"), F.col("user_id")), rsd).alias("subscribed"))
     signups = users.groupBy(by).agg(F.count(F.lit(1)).alias("signups"))
-    joined = signups.join(sketches, signups[by].eqNullSafe(sketches[by]), "left").drop(sketches[by])
+    joined = join_on_null_safe_key(signups, sketches, by)
     return joined.select(
         by, "signups",
         F.coalesce(F.col("activated"), F.lit(0)).cast("long").alias("activated"),

@@ -191,13 +191,14 @@ def bootstrap_ltv_interval(subscriptions: DataFrame, as_of: str, by: str = CHANN
     without a fee are left out of the mean, as in ``channel_ltv``.
     """
     from cohortflow.operators.bootstrap import bootstrap_mean_interval
+    from cohortflow.operators.joins import join_on_null_safe_key
 
     value = F.col("monthly_fee") * tenure_days(as_of) / 30.0
     point = subscriptions.groupBy(by).agg(
         F.count(F.lit(1)).alias("n_subscribers"), F.avg(value).alias("avg_ltv"))
     interval = bootstrap_mean_interval(subscriptions, "subscription_id", value, [by],
                                        resamples=resamples, alpha=alpha, seed=seed)
-    joined = point.join(interval, point[by].eqNullSafe(interval[by]), "left").drop(interval[by])
+    joined = join_on_null_safe_key(point, interval, by)
     return joined.select(by, "n_subscribers", "avg_ltv",
                          F.col("ci_low").alias("ltv_ci_low"), F.col("ci_high").alias("ltv_ci_high"),
                          F.coalesce(F.col("n_resamples"), F.lit(0)).alias("n_resamples"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortflow.functions.exact import pct_1dp
+from cohortflow.operators.joins import join_on_null_safe_key
 from cohortflow.plans.funnel import CHANNEL, STEPS, step_events
 from cohortflow.sources.tables import event_is
 from cohortflow.streaming.source import append_changes, read_changes, start
@@ -46,7 +47,7 @@ FUNNEL_CHANGES_SCHEMA = f"{CHANNEL} string, activated bigint, subscribed bigint"
 def _funnel_result(signups: DataFrame, changes: DataFrame) -> DataFrame:
     latest = changes.groupBy(CHANNEL).agg(F.max("activated").alias("activated"),
                                           F.max("subscribed").alias("subscribed"))
-    joined = signups.join(latest, signups[CHANNEL].eqNullSafe(latest[CHANNEL]), "left").drop(latest[CHANNEL])
+    joined = join_on_null_safe_key(signups, latest, CHANNEL)
     counts = joined.select(CHANNEL, "signups",
                            F.coalesce(F.col("activated"), F.lit(0)).cast("long").alias("activated"),
                            F.coalesce(F.col("subscribed"), F.lit(0)).cast("long").alias("subscribed"))
