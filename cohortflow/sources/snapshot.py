@@ -70,7 +70,7 @@ def event_failure(start: str, end: str, steps: Sequence[str] = STEPS,
 def classify_events(raw_events: DataFrame, users: DataFrame, start: str, end: str) -> DataFrame:
     """Distinct event rows with ``reason``: the first test they fail, or NULL."""
     flagged = known_user_flag(dedupe_events(raw_events), users)
-    return flagged.withColumn("reason", event_failure(start, end)).drop("_known_user")
+    return flagged.select(*EVENT_FIELDS, "received_at", event_failure(start, end).alias("reason"))
 
 
 def quarantine_events(raw_events: DataFrame, users: DataFrame, start: str, end: str) -> DataFrame:
