@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortflow.plans import checks, funnel, report, retention, revenue, significance, value
+from cohortflow.plans import channels, checks, funnel, report, retention, revenue, significance, value
 from cohortflow.session import scratch_path
 from cohortflow.sources import snapshot
 from cohortflow.streaming import landing
@@ -440,3 +440,9 @@ def streaming_daily_step_counts(spark: SparkSession, base_dir: str) -> DataFrame
                                                       f"{root}/output", f"{root}/checkpoint"):
         query.awaitTermination()
     return stream_state.read_daily_step_counts(spark, f"{root}/output")
+
+
+def channel_canonical_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The funnel per canonical channel (spellings, case and tracking suffixes folded)."""
+    return channels.channel_canonical_funnel(tables.read_users(spark, base_dir),
+                                             tables.read_events(spark, base_dir))

@@ -26,7 +26,7 @@ ANALYSES = [
     "check_event_window", "check_orphans", "check_skipped_steps", "check_subscription_starts",
     "check_result_bounds", "check_retention_monotonic", "check_churn_order", "check_channel_consistency",
     "validation_summary", "late_event_report", "load_tables", "dedupe_events", "quarantine_events",
-    "run_report", "growth_review",
+    "run_report", "growth_review", "channel_canonical_funnel",
 ]
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
                 "PythonUDF", "FlatMapCoGroupsInPandas")
