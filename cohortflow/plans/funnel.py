@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from cohortflow.functions.dates import month_label
 from cohortflow.functions.exact import pct_1dp
-from cohortflow.operators.joins import join_on_null_safe_key, join_to_keyed
+from cohortflow.operators.joins import join_on_null_safe_key
 from cohortflow.operators.quantiles import exact_median_by_histogram
 from cohortflow.operators.ranking import rank_descending
 from cohortflow.plans.sqlbits import STEP_DATES_CTE, funnel_by_sql
@@ -158,25 +158,27 @@ def volume_vs_quality(funnel: DataFrame, by: str = CHANNEL) -> DataFrame:
         F.col(by).alias("channel"),
         F.col("signups").alias("signups"),
         F.col("overall_conversion_pct").alias("pct")))).scalar()
-    best_signups, best_pct = best.getField("signups"), best.getField("pct")
     ranked = rank_descending(funnel.select(by, "signups", "overall_conversion_pct"), "signups", "volume_rank")
     ranked = rank_descending(ranked, "overall_conversion_pct", "quality_rank")
+    ranked = ranked.withColumn("_best", best)
     return ranked.select(
         by, "signups", "overall_conversion_pct", "volume_rank", "quality_rank",
-        (F.col("signups") / best_signups).alias("volume_vs_best"),
-        F.when(best_pct != 0, F.col("overall_conversion_pct") / best_pct).alias("conversion_vs_best"))
+        (F.col("signups") / F.col("_best.signups")).alias("volume_vs_best"),
+        F.when(F.col("_best.pct") != 0, F.col("overall_conversion_pct") / F.col("_best.pct"))
+        .alias("conversion_vs_best"))
 
 
 def approx_funnel_by_channel(users: DataFrame, events: DataFrame, by: str = CHANNEL,
                              rsd: float = 0.01) -> DataFrame:
     """Per-channel funnel with HyperLogLog++ estimates of activated and subscribed users.
 
-    Step rows are tagged with the user's channel by a skew-safe join and reduced
-    straight to one sketch per channel, so no per-user aggregate of the event
-    table is built; only sketches are shuffled after the join. Signups are exact.
+    Step rows are first reduced to distinct (user, step) pairs -- a partial
+    aggregation that collapses even a dominant account map-side -- then tagged
+    with the user's channel and folded into one mergeable sketch per channel and
+    step, so only sketches are shuffled after the join. Signups are exact.
     """
-    tagged = join_to_keyed(step_events(events).select("user_id", "event_name"),
-                           users.select("user_id", by), "user_id", "inner")
+    pairs = step_events(events).select("user_id", "event_name").dropDuplicates()
+    tagged = pairs.join(users.select("user_id", by), "user_id")
     sketches = tagged.groupBy(by).agg(
         F.approx_count_distinct(F.when(event_is("activated"), F.col("user_id")), rsd).alias("activated"),
         F.approx_count_distinct(F.when(event_is("subscribed"), F.col("user_id")), rsd).alias("subscribed"))

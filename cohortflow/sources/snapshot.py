@@ -69,7 +69,9 @@ def event_failure(start: str, end: str, steps: Sequence[str] = STEPS,
 
 def classify_events(raw_events: DataFrame, users: DataFrame, start: str, end: str) -> DataFrame:
     """Distinct event rows with ``reason``: the first test they fail, or NULL."""
-    flagged = known_user_flag(dedupe_events(raw_events), users)
+    # Membership depends only on user_id, so rows are flagged before de-duplication:
+    # the skew-safe join then reads the raw scan and the rows are de-duplicated once.
+    flagged = dedupe_events(known_user_flag(raw_events, users))
     return flagged.select(*EVENT_FIELDS, "received_at", event_failure(start, end).alias("reason"))
 
 
@@ -186,7 +188,7 @@ def ingest_snapshot(spark: SparkSession, raw_users: DataFrame, raw_events: DataF
     ])).checkpoint()
     kept_users = users.where(F.col("reason").isNull()).select("user_id")
 
-    events = known_user_flag(raw_events.dropDuplicates(), kept_users)
+    events = known_user_flag(raw_events, kept_users).dropDuplicates()
     events = events.withColumn("reason", _first_failure([
         ("null_event_id", F.col("event_id").isNull()),
         ("null_user_id", F.col("user_id").isNull()),
@@ -197,7 +199,7 @@ def ingest_snapshot(spark: SparkSession, raw_users: DataFrame, raw_events: DataF
         ("unknown_user", ~F.col("_known_user")),
     ])).drop("_known_user").checkpoint()
 
-    subs = known_user_flag(raw_subscriptions.dropDuplicates(), kept_users)
+    subs = known_user_flag(raw_subscriptions, kept_users).dropDuplicates()
     subs = subs.withColumn("reason", _first_failure([
         ("null_subscription_id", F.col("subscription_id").isNull()),
         ("null_user_id", F.col("user_id").isNull()),
