@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortflow.plans import channels, checks, funnel, report, retention, revenue, significance, value
+from cohortflow.plans import channels, checks, churn, funnel, report, retention, revenue, significance, value
 from cohortflow.session import scratch_path
 from cohortflow.sources import snapshot
 from cohortflow.streaming import landing
@@ -181,6 +181,16 @@ def retention_by_offset(spark: SparkSession, base_dir: str) -> DataFrame:
     return retention.retention_by_offset(_checkpoints(spark, base_dir))
 
 
+def churn_by_tenure_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Churn share per channel and 30-day tenure month, with subscriptions at risk."""
+    return churn.churn_by_tenure_month(tables.read_subscriptions(spark, base_dir), AS_OF)
+
+
+def reactivation_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Subscriptions that restart after the same user's previous one churned, with the gap."""
+    return churn.reactivations(tables.read_subscriptions(spark, base_dir))
+
+
 # Revenue movements ------------------------------------------------------------------
 
 def subscription_movements(spark: SparkSession, base_dir: str) -> DataFrame:

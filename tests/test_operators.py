@@ -13,6 +13,7 @@ from cohortflow.functions.exact import pct_1dp, ratio_half_up
 from cohortflow.operators.bootstrap import bootstrap_mean_interval
 from cohortflow.operators.joins import hot_keys, join_to_keyed
 from cohortflow.operators.numbering import number_rows
+from cohortflow.operators.previous import with_previous
 from cohortflow.operators.quantiles import exact_median_by_histogram
 from cohortflow.operators.ranking import rank_descending
 from helpers import assert_same_rows
@@ -104,3 +105,44 @@ def test_bootstrap_interval_is_deterministic_and_covers_mean(spark):
     for r in first:
         mean = statistics.fmean(v for _, g, v in rows if g == r.g)
         assert r.ci_low < mean < r.ci_high and r.n_resamples == 100
+
+
+def test_with_previous_matches_per_key_scan(spark):
+    rng = random.Random(5)
+    # One key holds a third of the rows; NULL keys and repeated order values are included.
+    keys = [1] * 500 + [rng.randint(2, 60) for _ in range(990)] + [None] * 10
+    rows = [(i, k, rng.randint(0, 40), f"v{i}") for i, k in enumerate(keys)]
+    df = spark.createDataFrame(rows, "row_id long, k long, day int, tag string").repartition(7)
+    settings = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with spark_conf(spark, settings):
+        spread = (df.orderBy("k", "day", "row_id").where(F.col("k") == 1)
+                  .select(F.spark_partition_id().alias("p")).distinct().count())
+        got = with_previous(df, "k", ["day", "row_id"], ["row_id", "tag"]).collect()
+    assert spread > 2
+    previous = {}
+    last_of_key = {}
+    for row_id, k, day, tag in sorted((r for r in rows if r[1] is not None), key=lambda r: (r[1], r[2], r[0])):
+        previous[row_id] = last_of_key.get(k, (None, None))
+        last_of_key[k] = (row_id, tag)
+    assert len(got) == len(rows)
+    for r in got:
+        assert (r.previous_row_id, r.previous_tag) == previous.get(r.row_id, (None, None))
+
+
+class spark_conf:
+    """Set session settings for the duration of a block."""
+
+    def __init__(self, spark, settings):
+        self.spark, self.settings, self.saved = spark, settings, {}
+
+    def __enter__(self):
+        for key, value in self.settings.items():
+            self.saved[key] = self.spark.conf.get(key, None)
+            self.spark.conf.set(key, value)
+
+    def __exit__(self, *exc):
+        for key, value in self.saved.items():
+            if value is None:
+                self.spark.conf.unset(key)
+            else:
+                self.spark.conf.set(key, value)
