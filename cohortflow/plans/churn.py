@@ -17,7 +17,8 @@ that small table, so no subscription is ever expanded into monthly rows.
 A user can hold several subscriptions. ``reactivations`` pairs each
 subscription with the same user's previous one (by start date, then id) and
 keeps those that start on or after the previous one's churn date: the user
-churned and came back. The previous row is found with ``with_previous``, which
+churned and came back. A previous subscription whose churn date falls before
+its own start date records no real churn and starts no restart. The previous row is found with ``with_previous``, which
 splits even a user holding a third of all rows over many tasks.
 """
 
@@ -76,11 +77,12 @@ def churn_by_tenure_month(subscriptions: DataFrame, as_of: str, by: str = CHANNE
 
 def reactivations(subscriptions: DataFrame) -> DataFrame:
     """One row per subscription that starts on or after the churn of the user's previous one."""
-    carry = ["subscription_id", CHANNEL, "churn_date"]
+    carry = ["subscription_id", CHANNEL, "start_date", "churn_date"]
     paired = with_previous(subscriptions.select("user_id", "subscription_id", CHANNEL, "start_date",
                                                 "churn_date"),
                            "user_id", ["start_date", "subscription_id"], carry)
     back = paired.where(F.col("previous_churn_date").isNotNull()
+                        & (F.col("previous_churn_date") >= F.col("previous_start_date"))
                         & (F.col("start_date") >= F.col("previous_churn_date")))
     return back.select(
         "user_id",
@@ -126,6 +128,7 @@ REACTIVATION_REPORT_SQL = """WITH ordered AS (
     SELECT user_id, subscription_id, acquisition_channel, start_date, churn_date,
            lag(subscription_id) OVER w AS previous_subscription_id,
            lag(acquisition_channel) OVER w AS previous_channel,
+           lag(start_date) OVER w AS previous_start_date,
            lag(churn_date) OVER w AS previous_churn_date
     FROM subscriptions
     WHERE user_id IS NOT NULL
@@ -135,4 +138,5 @@ SELECT user_id, previous_subscription_id, previous_channel, previous_churn_date
        subscription_id, acquisition_channel, start_date AS restart_date,
        datediff('day', previous_churn_date, start_date) AS gap_days
 FROM ordered
-WHERE previous_churn_date IS NOT NULL AND start_date >= previous_churn_date"""
+WHERE previous_churn_date IS NOT NULL AND previous_churn_date >= previous_start_date
+  AND start_date >= previous_churn_date"""
