@@ -456,3 +456,15 @@ def channel_canonical_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
     """The funnel per canonical channel (spellings, case and tracking suffixes folded)."""
     return channels.channel_canonical_funnel(tables.read_users(spark, base_dir),
                                              tables.read_events(spark, base_dir))
+
+
+def canonical_conversion_ci(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Wilson interval of conversion per canonical channel."""
+    return channels.canonical_conversion_ci(tables.read_users(spark, base_dir),
+                                            tables.read_events(spark, base_dir), ALPHA)
+
+
+def canonical_conversion_significance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """z-test of the baseline canonical channel against every other canonical channel."""
+    return channels.canonical_conversion_significance(tables.read_users(spark, base_dir),
+                                                      tables.read_events(spark, base_dir), BASELINE, ALPHA)

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.plans.funnel import CHANNEL, funnel_by, user_step_dates
+from cohortflow.plans.significance import (conversion_ci, conversion_ci_sql, conversion_significance,
+                                           conversion_significance_sql)
 
 # Everything from the first "?" on is a tracking suffix.
 TRACKING_SUFFIX = r"\?.*$"
@@ -46,13 +48,33 @@ def with_canonical_channel(users: DataFrame, by: str = CHANNEL) -> DataFrame:
             .withColumn(by, F.col("_canonical")).drop("_key", "_canonical"))
 
 
+def canonical_channel_counts(users: DataFrame, events: DataFrame, by: str = CHANNEL) -> DataFrame:
+    """Funnel counts and percentages per canonical channel, unordered."""
+    return funnel_by(user_step_dates(with_canonical_channel(users, by), events), [by])
+
+
 def channel_canonical_funnel(users: DataFrame, events: DataFrame, by: str = CHANNEL) -> DataFrame:
     """The funnel per canonical channel, best overall conversion first."""
-    steps = user_step_dates(with_canonical_channel(users, by), events)
-    return funnel_by(steps, [by]).orderBy(F.col("overall_conversion_pct").desc(), F.col(by).asc_nulls_last())
+    return canonical_channel_counts(users, events, by).orderBy(
+        F.col("overall_conversion_pct").desc(), F.col(by).asc_nulls_last())
+
+
+def canonical_conversion_ci(users: DataFrame, events: DataFrame, alpha: float = 0.05) -> DataFrame:
+    """Wilson interval of conversion per canonical channel, highest rate first.
+
+    Split spellings make many tiny groups with wide intervals; folding them
+    gives each real channel its whole sample.
+    """
+    return conversion_ci(canonical_channel_counts(users, events), alpha=alpha)
+
+
+def canonical_conversion_significance(users: DataFrame, events: DataFrame, baseline: str,
+                                      alpha: float = 0.05) -> DataFrame:
+    """z-test of the baseline canonical channel against every other canonical channel."""
+    return conversion_significance(canonical_channel_counts(users, events), baseline, alpha=alpha)
 
 
-def _canonical_funnel_sql() -> str:
+def _canonical_counts_sql() -> str:
     from cohortflow.plans.sqlbits import STEP_DATES_CTE, funnel_measures_sql
 
     text = "trim(regexp_replace(acquisition_channel, '\\?.*$', ''))"
@@ -69,9 +91,11 @@ users_canonical AS (
 {STEP_DATES_CTE.replace('FROM users u', 'FROM users_canonical u')},
 counts AS (SELECT acquisition_channel, COUNT(*) AS signups, COUNT(activated_date) AS activated,
                   COUNT(subscribed_date) AS subscribed FROM step_dates GROUP BY acquisition_channel)
-SELECT *, {funnel_measures_sql()} FROM counts
-ORDER BY overall_conversion_pct DESC, acquisition_channel"""
+SELECT *, {funnel_measures_sql()} FROM counts"""
 
 
 # Reference SQL (DuckDB).
-CHANNEL_CANONICAL_FUNNEL_SQL = _canonical_funnel_sql()
+CANONICAL_COUNTS_SQL = _canonical_counts_sql()
+CHANNEL_CANONICAL_FUNNEL_SQL = CANONICAL_COUNTS_SQL + "\nORDER BY overall_conversion_pct DESC, acquisition_channel"
+CANONICAL_CONVERSION_CI_SQL = conversion_ci_sql(CANONICAL_COUNTS_SQL)
+CANONICAL_CONVERSION_SIGNIFICANCE_SQL = conversion_significance_sql(CANONICAL_COUNTS_SQL)
