@@ -26,7 +26,8 @@ ANALYSES = [
     "check_event_window", "check_orphans", "check_skipped_steps", "check_subscription_starts",
     "check_result_bounds", "check_retention_monotonic", "check_churn_order", "check_channel_consistency",
     "validation_summary", "late_event_report", "load_tables", "dedupe_events", "quarantine_events",
-    "run_report", "growth_review", "channel_canonical_funnel",
+    "run_report", "growth_review", "channel_canonical_funnel", "churn_by_tenure_month", "reactivation_report",
+    "canonical_conversion_ci", "canonical_conversion_significance",
 ]
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
                 "PythonUDF", "FlatMapCoGroupsInPandas")
@@ -65,3 +66,10 @@ def test_results_do_not_depend_on_partitioning(spark):
     again = funnel.funnel_by_channel(funnel.user_step_dates(users.repartition(7),
                                                             events.repartition(13, "event_date"))).collect()
     assert_same_rows(again, once)
+
+
+def test_reactivation_window_is_not_per_user(spark):
+    # A window partitioned by user alone would put a dominant user in one task.
+    text = plan_text(jobs.reactivation_report(spark, data_dir("sf0.001")))
+    windows = [line for line in text.splitlines() if line.startswith("Arguments") and "specifiedwindowframe" in line]
+    assert windows and all("_part" in line for line in windows)
