@@ -20,7 +20,7 @@ import datetime as dt
 import uuid
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow.operators.joins import join_to_keyed
@@ -161,9 +161,21 @@ def write_snapshot(spark: SparkSession, frames: Mapping[str, DataFrame], root: s
     return result
 
 
-def _key_conflicts(rows: DataFrame, key: str) -> Column:
-    """True for distinct rows whose key is shared with another distinct row."""
-    return F.count(F.lit(1)).over(Window.partitionBy(key)) > 1
+def flag_key_conflicts(rows: DataFrame, key: str, flag: str = "_conflict") -> DataFrame:
+    """``rows`` plus ``flag``: true where another row has the same non-NULL ``key``.
+
+    Keys are counted with a partially aggregated ``groupBy`` (a dominant key
+    collapses map-side), and only keys held more than once are joined back
+    through the skew-safe join. Rows with a NULL key never enter a shuffle
+    keyed on it, so they cannot pile up in one task.
+    """
+    present = rows.where(F.col(key).isNotNull())
+    shared = (present.groupBy(key).agg(F.count(F.lit(1)).alias("_holders"))
+              .where(F.col("_holders") > 1).select(key, F.lit(True).alias(flag)))
+    flagged = join_to_keyed(present, shared, key, "left")
+    missing = rows.where(F.col(key).isNull()).withColumn(flag, F.lit(None).cast("boolean"))
+    return (flagged.unionByName(missing)
+            .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))))
 
 
 def ingest_snapshot(spark: SparkSession, raw_users: DataFrame, raw_events: DataFrame,
@@ -179,36 +191,37 @@ def ingest_snapshot(spark: SparkSession, raw_users: DataFrame, raw_events: DataF
     from cohortflow.session import checkpoint_dir
 
     checkpoint_dir(spark)
-    users = raw_users.dropDuplicates()
+    users = flag_key_conflicts(raw_users.dropDuplicates(), "user_id")
     users = users.withColumn("reason", _first_failure([
         ("null_user_id", F.col("user_id").isNull()),
         ("null_signup_date", F.col("signup_date").isNull()),
         ("null_acquisition_channel", F.col("acquisition_channel").isNull()),
-        ("duplicate_key", _key_conflicts(users, "user_id")),
-    ])).checkpoint()
+        ("duplicate_key", F.col("_conflict")),
+    ])).drop("_conflict").checkpoint()
     kept_users = users.where(F.col("reason").isNull()).select("user_id")
 
-    events = known_user_flag(raw_events, kept_users).dropDuplicates()
+    events = flag_key_conflicts(known_user_flag(raw_events, kept_users).dropDuplicates(), "event_id")
     events = events.withColumn("reason", _first_failure([
         ("null_event_id", F.col("event_id").isNull()),
         ("null_user_id", F.col("user_id").isNull()),
         ("null_event_name", F.col("event_name").isNull()),
         ("null_event_date", F.col("event_date").isNull()),
         ("unknown_step", ~F.col("event_name").isin(*steps)),
-        ("duplicate_key", _key_conflicts(events, "event_id")),
+        ("duplicate_key", F.col("_conflict")),
         ("unknown_user", ~F.col("_known_user")),
-    ])).drop("_known_user").checkpoint()
+    ])).drop("_known_user", "_conflict").checkpoint()
 
-    subs = known_user_flag(raw_subscriptions, kept_users).dropDuplicates()
+    subs = flag_key_conflicts(known_user_flag(raw_subscriptions, kept_users).dropDuplicates(),
+                              "subscription_id")
     subs = subs.withColumn("reason", _first_failure([
         ("null_subscription_id", F.col("subscription_id").isNull()),
         ("null_user_id", F.col("user_id").isNull()),
         ("null_acquisition_channel", F.col("acquisition_channel").isNull()),
         ("null_start_date", F.col("start_date").isNull()),
         ("null_monthly_fee", F.col("monthly_fee").isNull()),
-        ("duplicate_key", _key_conflicts(subs, "subscription_id")),
+        ("duplicate_key", F.col("_conflict")),
         ("unknown_user", ~F.col("_known_user")),
-    ])).drop("_known_user").checkpoint()
+    ])).drop("_known_user", "_conflict").checkpoint()
 
     classified = {"users": (raw_users, users), "events": (raw_events, events),
                   "subscriptions": (raw_subscriptions, subs)}

@@ -16,6 +16,7 @@ from cohortflow.operators.numbering import number_rows
 from cohortflow.operators.previous import with_previous
 from cohortflow.operators.quantiles import exact_median_by_histogram
 from cohortflow.operators.ranking import rank_descending
+from cohortflow.sources.snapshot import flag_key_conflicts
 from helpers import assert_same_rows
 
 
@@ -146,3 +147,16 @@ class spark_conf:
                 self.spark.conf.unset(key)
             else:
                 self.spark.conf.set(key, value)
+
+
+def test_key_conflicts_match_brute_force(spark):
+    rng = random.Random(3)
+    # A third of the rows share one key, a few keys repeat, and some keys are NULL.
+    keys = [7] * 300 + [rng.randint(100, 700) for _ in range(600)] + [None] * 20 + [5]
+    rows = [(i, k) for i, k in enumerate(keys)]
+    df = spark.createDataFrame(rows, "row_id long, k long").repartition(5)
+    got = {r.row_id: r._conflict for r in flag_key_conflicts(df, "k").collect()}
+    held = {}
+    for _, k in rows:
+        held[k] = held.get(k, 0) + 1
+    assert got == {i: k is not None and held[k] > 1 for i, k in rows}
