@@ -63,7 +63,8 @@ def fingerprint_column(text: Column, size: int = SHINGLE) -> Column:
 
 def _stars(a: np.ndarray, b: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
     """Fingerprints of two tiles with the smallest one of their linked group."""
-    left, right = np.nonzero(np.bitwise_count(a[:, None] ^ b[None, :]) <= radius)
+    differing = (a[:, None] ^ b[None, :]).view(np.uint64)  # numpy counts the bits of a signed number's absolute value
+    left, right = np.nonzero(np.bitwise_count(differing) <= radius)
     nodes, index = np.unique(np.concatenate([a[left], b[right]]), return_inverse=True)
     x, y = index[:len(left)], index[len(left):]
     label = np.arange(len(nodes))
