@@ -145,7 +145,7 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     rows = saved(documents.select(F.col(doc_id).alias("doc_id"), fingerprint_column(F.col(text), size).alias("print")),
                  "simhash_prints")
     firsts = saved(rows.groupBy("print").agg(F.min("doc_id").alias("first_id")), "simhash_distinct")
-    roots = connected(linked_fingerprints(firsts.select("print"), max_bits))
+    roots = connected(saved(linked_fingerprints(firsts.select("print"), max_bits), "simhash_links"))
     grouped = firsts.join(roots, firsts["print"] == roots["node"], "left").select(
         "print", "first_id", F.coalesce("root", "print").alias("root"))
     ids = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
