@@ -18,8 +18,10 @@ from __future__ import annotations
 import hashlib
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -33,7 +35,7 @@ SEGMENT_BYTES = 4 << 20
 DICTIONARY_BYTES = 64 << 10
 SAMPLE_DOCUMENTS = 2000
 SAMPLE_CHARS = 8000
-CACHED_WORDS = 400_000
+CACHED_WORDS = 600_000
 CACHED_LENGTH = 64
 SEGMENT_SCHEMA = ("part int, first long, dictionary_sha256 string, doc_ids array<long>, offsets array<long>, "
                   "n_tokens array<long>, data binary")
@@ -52,16 +54,18 @@ class WordEncoder(dict):
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
-        self.dtype = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+        self.typecode = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
 
     def encode(self, text: str) -> bytes:
         words = text.replace("\n", " ").split(" ")
         new = [w for w in set(words) if w not in self]
-        if len(self) + len(new) > CACHED_WORDS:
-            self.clear()
-            new = list(set(words))
+        if len(self) > CACHED_WORDS:  # the words met first are the most frequent ones; keep those
+            needed = set(words)
+            for word in list(islice(self, CACHED_WORDS // 2, None)):
+                if word not in needed:
+                    del self[word]
         coded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.update((w, np.array(e.ids, dtype=self.dtype).tobytes()) for w, e in zip(new, coded))
+        self.update((w, array(self.typecode, e.ids).tobytes()) for w, e in zip(new, coded))
         data = b"".join(map(self.__getitem__, words))
         for word in new:
             if len(word) > CACHED_LENGTH:
@@ -80,10 +84,11 @@ def train_dictionary(documents: DataFrame, tokenizer_json: str, end_id: int = EN
     The sample is bounded in rows and in characters a row. Too few documents to
     train on give a dictionary of their plain ids.
     """
-    short = documents.where(F.length("text").between(1, SAMPLE_CHARS)).select("text")
-    texts = short.orderBy(F.xxhash64("text")).limit(SAMPLE_DOCUMENTS).collect()
+    short = documents.where(F.length("text").between(1, SAMPLE_CHARS)).select("text", F.xxhash64("text").alias("key"))
+    keys = short.select("key").distinct().orderBy("key").limit(SAMPLE_DOCUMENTS)
+    texts = short.join(F.broadcast(keys), "key").dropDuplicates(["key"]).orderBy("key").collect()
     encoder = _encoder(tokenizer_json)
-    end = np.array([end_id], dtype=encoder.dtype).tobytes()
+    end = array(encoder.typecode, [end_id]).tobytes()
     samples = [encoder.encode(r["text"]) + end for r in texts]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
@@ -104,7 +109,7 @@ def write_token_store(documents: DataFrame, path: str, tokenizer_json: str, end_
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer_json)
-        end = np.array([end_id], dtype=encoder.dtype).tobytes()
+        end = array(encoder.typecode, [end_id]).tobytes()
         compress = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary)).compress
         part, first, ids, offsets, counts, data = 0, 0, [], [], [], bytearray()
 
