@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortflow.plans import channels, checks, churn, funnel, report, retention, revenue, significance, value
-from cohortflow.session import scratch_path
+from cohortflow.session import scratch_path, store_path
 from cohortflow.sources import snapshot
 from cohortflow.streaming import landing
 from cohortflow.streaming import source as stream_source
@@ -360,7 +360,7 @@ def quarantine_events(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def store_quarantine(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Write the quarantined event rows as a new committed version under ``root``."""
-    root = root or scratch_path(spark, "quarantine")
+    root = root or store_path(spark, "quarantine")
     snapshot.write_versioned(spark, {"events": quarantine_events(spark, base_dir)}, root)
     return snapshot.read_versioned(spark, root, "events")
 
@@ -373,7 +373,7 @@ def assign_event_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 def write_snapshot(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Store users, events and subscriptions as a new snapshot under ``root``."""
     data = tables.load_tables(spark, base_dir, with_costs=False)
-    root = root or scratch_path(spark, "snapshot")
+    root = root or store_path(spark, "snapshot")
     return snapshot.write_snapshot(spark, {"users": data.users, "events": data.events,
                                            "subscriptions": data.subscriptions}, root)
 
@@ -384,8 +384,8 @@ def ingest_snapshot(spark: SparkSession, base_dir: str, snapshot_root: str | Non
     return snapshot.ingest_snapshot(
         spark, tables.read_users(spark, base_dir), tables.read_raw_events(spark, base_dir),
         tables.read_subscriptions(spark, base_dir),
-        snapshot_root or scratch_path(spark, "snapshot"),
-        quarantine_root or scratch_path(spark, "quarantine"), PERIOD_START, PERIOD_END)
+        snapshot_root or store_path(spark, "snapshot"),
+        quarantine_root or store_path(spark, "quarantine"), PERIOD_START, PERIOD_END)
 
 
 # Reports ------------------------------------------------------------------------------------

@@ -19,8 +19,11 @@ from pyspark.sql import functions as F
 _HASH_RANGE = float(2 ** 53)
 
 
-def poisson_one_weight(row_id: Column, resample: Column, seed: int, max_weight: int = 12) -> Column:
-    """A Poisson(1) draw by inverting its distribution function at a hashed uniform."""
+def poisson_one_weight(row_id: Column, resample: Column, seed: int, max_weight: int = 18) -> Column:
+    """A Poisson(1) draw by inverting its distribution function at a hashed uniform.
+
+    Larger weights than 18 are less likely than the uniform's 53 bits can tell.
+    """
     uniform = F.pmod(F.xxhash64(row_id, resample, F.lit(seed)), F.lit(2 ** 53)).cast("double") / _HASH_RANGE
     weight = F.lit(max_weight)
     cumulative, term = 0.0, math.exp(-1.0)

@@ -46,6 +46,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return configured.rstrip("/")
 
 
+def store_path(spark: SparkSession, name: str) -> str:
+    """The default folder of a stored result, the same for every run, under the checkpoint directory."""
+    return f"{checkpoint_dir(spark)}/cohortflow/stores/{name}"
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the checkpoint directory for one run's output."""
     return f"{checkpoint_dir(spark)}/cohortflow/{purpose}/{uuid.uuid4().hex}"

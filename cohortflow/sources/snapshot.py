@@ -53,26 +53,34 @@ def known_user_flag(rows: DataFrame, users: DataFrame, flag: str = "_known_user"
             .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))))
 
 
-def event_failure(start: str, end: str, steps: Sequence[str] = STEPS,
-                  known: str = "_known_user") -> Column:
-    """The first quarantine reason an event row fails, NULL when it passes."""
-    day = F.col("event_date")
+def value_failure(steps: Sequence[str] = STEPS) -> Column:
+    """The first quarantine reason that an event row's own values show, but for the date window."""
     return _first_failure([
         ("null_user_id", F.col("user_id").isNull()),
         ("null_event_name", F.col("event_name").isNull()),
-        ("null_event_date", day.isNull()),
+        ("null_event_date", F.col("event_date").isNull()),
         ("unknown_step", ~F.col("event_name").isin(*steps)),
+    ])
+
+
+def event_failure(start: str, end: str, steps: Sequence[str] = STEPS,
+                  known: str = "_known_user") -> Column:
+    """The first quarantine reason an event row fails, NULL when it passes."""
+    day = F.col("event_date")
+    return F.coalesce(value_failure(steps), _first_failure([
         ("orphan_user", ~F.col(known)),
         ("outside_window", ~day.between(F.lit(start).cast("date"), F.lit(end).cast("date"))),
-    ])
+    ]))
 
 
 def classify_events(raw_events: DataFrame, users: DataFrame, start: str, end: str) -> DataFrame:
     """Distinct event rows with ``reason``: the first test they fail, or NULL."""
-    # Membership depends only on user_id, so rows are flagged before de-duplication:
-    # the skew-safe join then reads the raw scan and the rows are de-duplicated once.
-    flagged = dedupe_events(known_user_flag(raw_events, users))
-    return flagged.select(*EVENT_FIELDS, "received_at", event_failure(start, end).alias("reason"))
+    # Most rows already fail on a NULL or the step name; only the others need their user.
+    rows = raw_events.select(*EVENT_FIELDS, "received_at", value_failure().alias("reason"))
+    unfit = rows.where(F.col("reason").isNotNull())
+    checked = known_user_flag(rows.where(F.col("reason").isNull()).drop("reason"), users)
+    return dedupe_events(unfit.unionByName(
+        checked.select(*EVENT_FIELDS, "received_at", event_failure(start, end).alias("reason"))))
 
 
 def quarantine_events(raw_events: DataFrame, users: DataFrame, start: str, end: str) -> DataFrame:

@@ -11,18 +11,22 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cohortflow.sources.tables import RAW_EVENTS_COLUMNS, ddl
 
-# File-name pattern of event files inside the watched folder.
+# Name pattern of event files, or folders of part files, inside the watched folder.
 EVENT_FILES = "user_events*.parquet"
 
 
 def event_stream(spark: SparkSession, folder: str, file_pattern: str = EVENT_FILES,
                  files_per_batch: int | None = None) -> DataFrame:
-    """Raw events as a stream over the Parquet files of ``folder`` matching ``file_pattern``."""
-    reader = (spark.readStream.schema(ddl(RAW_EVENTS_COLUMNS))
-              .option("pathGlobFilter", file_pattern))
+    """Raw events as a stream over what matches ``file_pattern`` in ``folder``: Parquet files or folders of them.
+
+    Raises an error if nothing matches, since such a stream would stay empty.
+    """
+    path, schema = f"{folder}/{file_pattern}", ddl(RAW_EVENTS_COLUMNS)
+    spark.read.schema(schema).parquet(path)
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def start(writer: DataStreamWriter, checkpoint: str, available_now: bool = True) -> StreamingQuery:

@@ -54,9 +54,13 @@ def test_bootstrap_ltv_interval_brackets_channel_mean(spark):
         assert r.ltv_ci_low <= r.avg_ltv <= r.ltv_ci_high
 
 
-def test_growth_review_ends_in_recommendation(spark):
+def test_growth_review_reads_in_order(spark):
     rows = jobs.growth_review(spark, data_dir("sf0.01")).collect()
-    sections = {r.section for r in rows}
-    assert {"funnel", "conversion", "significance", "retention", "ltv_cac", "recommendation"} <= sections
-    advice = [r for r in rows if r.section == "recommendation"]
-    assert len(advice) == 1 and advice[0].text.startswith("Shift incremental acquisition budget from")
+    assert rows[-1]["section"] == "recommendation" and "Shift incremental" in rows[-1]["text"]
+    items = lambda section: [r["item"] for r in rows if r["section"] == section]
+    assert items("funnel") == ["signup", "activated", "subscribed"]
+    assert items("retention") == [f"month {n}" for n in range(len(items("retention")))]
+    assert items("cohorts") == sorted(items("cohorts")) != []
+    channels = {"Paid Search", "Paid Social", "Organic Search", "Content", "Referral", "Affiliate", "Email", None}
+    assert set(items("volume_vs_quality")) == set(items("conversion")) == channels
+    assert items("volume_vs_quality")[0] == "Paid Search"

@@ -67,3 +67,10 @@ def test_quarantine_store_matches_query(spark):
     root = fresh_root()
     stored = jobs.store_quarantine(spark, folder, root).collect()
     assert_same_rows(stored, jobs.quarantine_events(spark, folder).collect())
+
+
+def test_stored_quarantine_is_replaced_as_a_whole(spark):
+    first, second = (jobs.store_quarantine(spark, data_dir("sf0.001")) for _ in range(2))
+    expected = jobs.quarantine_events(spark, data_dir("sf0.001")).collect()
+    assert_same_rows(second.collect(), expected)
+    assert first.inputFiles() != second.inputFiles()

@@ -11,8 +11,10 @@ import shutil
 import tempfile
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from cohortflow import jobs
 from cohortflow.plans import funnel
 from cohortflow.sources import snapshot, tables
 from cohortflow.streaming import landing, source, state
@@ -110,3 +112,17 @@ def test_daily_step_counts_stream(spark, arrival):
     expected = rows.groupBy("event_date", "event_name").agg(
         F.countDistinct("user_id").alias("n_users"), F.count(F.lit(1)).alias("n_rows"))
     assert_same_rows(state.read_daily_step_counts(spark, f"{work}/out").collect(), expected.collect())
+
+
+@pytest.mark.parametrize("job", ["streaming_event_dedup", "streaming_quarantine", "streaming_step_dates_upsert",
+                                 "streaming_funnel_by_channel", "streaming_daily_step_counts"])
+def test_streams_read_folder_tables(spark, job):
+    single, folder = data_dir("sf0.001"), tempfile.mkdtemp(prefix="cohortflow-folder-")
+    tables.read_raw_events(spark, single).repartition(3).write.parquet(f"{folder}/user_events.parquet")
+    shutil.copy(f"{single}/users.parquet", folder)
+    assert_same_rows(getattr(jobs, job)(spark, folder).collect(), getattr(jobs, job)(spark, single).collect())
+
+
+def test_missing_events_raise_an_error(spark):
+    with pytest.raises(AnalysisException):
+        source.event_stream(spark, tempfile.mkdtemp(prefix="cohortflow-empty-"))
