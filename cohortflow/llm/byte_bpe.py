@@ -17,6 +17,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 import sentencepiece
 from pyspark.sql import Column, SparkSession
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 # Contractions, letters, digits, other symbols and white space, as the rank files expect.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_PIECES = 300_000
+CACHED_PIECES = 150_000
 CACHED_LENGTH = 64
 # Printable stand-ins for bytes: printable Latin-1 characters stand for themselves, the rest follow from 256 on.
 _PLAIN = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -107,10 +108,14 @@ def _tokenizer(model: bytes) -> ByteBPE:
 
 def token_ids(text: Column, model: bytes) -> Column:
     """Array of token ids of each text; NULL counts as empty."""
-    @F.pandas_udf("array<int>")
-    def ids(texts: pd.Series) -> pd.Series:
+    @F.arrow_udf("array<int>")
+    def ids(texts: pa.Array) -> pa.Array:
         bpe = _tokenizer(model)
-        return pd.Series([np.frombuffer(bpe.encode(t or ""), dtype="<i4") for t in texts], dtype=object)
+        data, ends = bytearray(), [0]
+        for text in texts:  # one at a time, so that a batch's texts are held once
+            data += bpe.encode(text.as_py() or "")
+            ends.append(len(data) // 4)
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(data, dtype="<i4")))
     return ids(text)
 
 

@@ -24,7 +24,7 @@ SAMPLE_DOCUMENTS = 5000
 SAMPLE_CHARS = 50_000
 FEATURES = 1000
 LEAST_DOCUMENTS = 4
-CACHED_WORDS = 500_000
+CACHED_WORDS = 150_000
 BEGINNINGS = (5, 6, 7, 8)
 SWAP_PENALTY = 10.0
 THRESHOLD = 0.3
