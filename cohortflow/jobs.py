@@ -96,6 +96,11 @@ def approx_median_time_to_convert(spark: SparkSession, base_dir: str) -> DataFra
     return funnel.approx_median_time_to_convert(_steps(spark, base_dir))
 
 
+def conversion_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of signups subscribed by each day after signup, per channel."""
+    return funnel.conversion_curve(tables.read_users(spark, base_dir), tables.read_events(spark, base_dir), AS_OF)
+
+
 # Conversion statistics ----------------------------------------------------------
 
 def _channel_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -191,6 +196,11 @@ def reactivation_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return churn.reactivations(tables.read_subscriptions(spark, base_dir))
 
 
+def retention_significance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log-rank test of every channel's subscription lifetimes against the baseline's."""
+    return churn.retention_significance(tables.read_subscriptions(spark, base_dir), AS_OF, BASELINE, ALPHA)
+
+
 # Revenue movements ------------------------------------------------------------------
 
 def subscription_movements(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -231,6 +241,11 @@ def ltv_to_cac(spark: SparkSession, base_dir: str) -> DataFrame:
     return _ratios(spark, base_dir)
 
 
+def cac_payback(spark: SparkSession, base_dir: str) -> DataFrame:
+    """From which month of its life a subscription has paid its channel's acquisition cost."""
+    return value.cac_payback(tables.read_subscriptions(spark, base_dir), tables.read_costs(spark, base_dir), AS_OF)
+
+
 def ltv_cac_tiers(spark: SparkSession, base_dir: str) -> DataFrame:
     """LTV:CAC ratio bands and the healthy flag."""
     return value.ltv_cac_tiers(_ratios(spark, base_dir))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortflow.plans.funnel import CHANNEL, funnel_by, user_step_dates
+from cohortflow.plans.funnel import CHANNEL, funnel_by, user_step_dates, with_rates
 from cohortflow.plans.significance import (conversion_ci, conversion_ci_sql, conversion_significance,
                                            conversion_significance_sql)
 
@@ -49,8 +49,17 @@ def with_canonical_channel(users: DataFrame, by: str = CHANNEL) -> DataFrame:
 
 
 def canonical_channel_counts(users: DataFrame, events: DataFrame, by: str = CHANNEL) -> DataFrame:
-    """Funnel counts and percentages per canonical channel, unordered."""
-    return funnel_by(user_step_dates(with_canonical_channel(users, by), events), [by])
+    """Funnel counts and percentages per canonical channel, unordered.
+
+    Users are counted per spelling as stored; only these counts are folded.
+    """
+    measures = ("signups", "activated", "subscribed")
+    spelled = funnel_by(user_step_dates(users, events), [by]).groupBy(
+        channel_key(F.col(by)).alias("_key"), channel_text(F.col(by)).alias("_text")).agg(*[F.sum(m).alias(m) for m in measures])
+    folded = spelled.groupBy("_key").agg(
+        F.min(F.struct((-F.col("signups")).alias("neg"), F.col("_text").alias("text")))["text"].alias(by),
+        *[F.sum(m).alias(m) for m in measures])
+    return with_rates(folded, [by])
 
 
 def channel_canonical_funnel(users: DataFrame, events: DataFrame, by: str = CHANNEL) -> DataFrame:

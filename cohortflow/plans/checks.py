@@ -5,19 +5,20 @@ failure says exactly where to look. Parquet enforces none of the schema's
 constraints (keys, NOT NULL, allowed step names, references to users), so they
 are checked here; the result checks guard the funnel and retention outputs.
 
-Scale: row-level checks against ``users`` use the skew-safe join, because one
-account can own a large share of all events; set-level checks aggregate first
-(per key, per user, per user and day) so no raw-row shuffle meets a hot key.
+Scale: checks aggregate first (per key, per user, per user and day), so no
+shuffle of raw rows meets a hot key; events are joined only to the ids of
+unknown users.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortflow.operators.joins import join_to_keyed
 from cohortflow.plans.funnel import CHANNEL, STEPS
 from cohortflow.sources.tables import event_is
 
@@ -80,10 +81,13 @@ def check_event_window(events: DataFrame, start: str, end: str) -> DataFrame:
 
 
 def orphans(child: DataFrame, users: DataFrame, table: str, row_id: str) -> DataFrame:
-    """Rows of ``child`` whose non-NULL user_id is not a user."""
-    known = users.where(F.col("user_id").isNotNull()).select("user_id")
+    """Rows of ``child`` whose non-NULL user_id is not a user.
+
+    Unknown ids are found among the distinct ids first; only their rows are then fetched.
+    """
     rows = child.where(F.col("user_id").isNotNull()).select(row_id, "user_id")
-    return join_to_keyed(rows, known, "user_id", "left_anti").select(
+    unknown = rows.select("user_id").distinct().join(users.select("user_id"), "user_id", "left_anti")
+    return rows.join(unknown, "user_id").select(
         F.lit(table).alias("table_name"), F.col(row_id).cast("long").alias("row_id"), "user_id")
 
 
@@ -92,20 +96,28 @@ def check_orphans(users: DataFrame, events: DataFrame, subscriptions: DataFrame)
             .unionByName(orphans(subscriptions, users, "subscriptions", "subscription_id")))
 
 
-def check_skipped_steps(events: DataFrame, steps: Sequence[str] = STEPS) -> DataFrame:
-    """Users with a step but without an earlier one; ``missing_step`` is the earliest missing."""
-    flags = (events.where(F.col("user_id").isNotNull() & F.col("event_name").isin(*steps))
-             .groupBy("user_id")
-             .agg(*[F.max(event_is(step)).alias(f"_has_{i}") for i, step in enumerate(steps)]))
+def steps_reached(steps: Sequence[str] = STEPS) -> list[Column]:
+    """Aggregates telling whether any event of a group names each step."""
+    return [F.coalesce(F.max(event_is(step)), F.lit(False)).alias(f"_has_{i}") for i, step in enumerate(steps)]
+
+
+def missing_step(steps: Sequence[str] = STEPS) -> Column:
+    """The earliest step lacking that comes before some step reached, from ``steps_reached``."""
     has = [F.col(f"_has_{i}") for i in range(len(steps))]
     missing = F.lit(None).cast("string")
-    # The earliest step lacking that comes before some step the user has.
     for i in reversed(range(len(steps) - 1)):
         later = F.lit(False)
         for j in range(i + 1, len(steps)):
             later = later | has[j]
         missing = F.when(~has[i] & later, F.lit(steps[i])).otherwise(missing)
-    return flags.select("user_id", missing.alias("missing_step")).where(F.col("missing_step").isNotNull())
+    return missing
+
+
+def check_skipped_steps(events: DataFrame, steps: Sequence[str] = STEPS) -> DataFrame:
+    """Users with a step but without an earlier one; ``missing_step`` is the earliest missing."""
+    reached = (events.where(F.col("user_id").isNotNull() & F.col("event_name").isin(*steps))
+               .groupBy("user_id").agg(*steps_reached(steps)))
+    return reached.select("user_id", missing_step(steps).alias("missing_step")).where(F.col("missing_step").isNotNull())
 
 
 def check_subscription_starts(subscriptions: DataFrame, events: DataFrame) -> DataFrame:
@@ -152,33 +164,41 @@ def check_channel_consistency(subscriptions: DataFrame, users: DataFrame) -> Dat
     """Subscriptions whose channel text differs from their user's signup channel."""
     user_channels = users.select("user_id", F.col(CHANNEL).alias("user_channel"))
     subs = subscriptions.select("subscription_id", "user_id", F.col(CHANNEL).alias("subscription_channel"))
-    joined = join_to_keyed(subs, user_channels, "user_id", "inner")
+    joined = subs.join(user_channels, "user_id")
     return joined.where(~F.col("subscription_channel").eqNullSafe(F.col("user_channel"))).select(
         "subscription_id", "user_id", "subscription_channel", "user_channel")
 
 
 def validation_summary(users: DataFrame, events: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """How many offending rows (keys for duplicates, users for skipped steps) each check finds."""
-    def counted(name: str, found: DataFrame) -> DataFrame:
-        return found.select(F.count(F.lit(1)).alias("offending")).select(
-            F.lit(name).alias("check_name"), "offending")
+    """How many offending rows (keys for duplicates, users for skipped steps) each check finds.
+
+    Checks of single event rows share one pass over the events, and so do those per user.
+    """
+    def counted(found: DataFrame, **checks: Column) -> DataFrame:
+        return found.agg(*[F.coalesce(check, F.lit(0)).cast("long").alias(name) for name, check in checks.items()]).select(
+            F.inline(F.array(*[F.struct(F.lit(name).alias("check_name"), F.col(name).alias("offending")) for name in checks])))
+
+    def incomplete(table: str) -> Column:
+        return F.count_if(reduce(or_, [F.col(name).isNull() for name in REQUIRED_COLUMNS[table]]))
 
+    rows = F.count(F.lit(1))
+    known = users.where(F.col("user_id").isNotNull()).select("user_id", F.lit(True).alias("_known")).distinct()
+    per_user = (events.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(rows.alias("_rows"), *steps_reached())
+                .join(known, "user_id", "left"))
     parts = [
-        counted("duplicate_event_ids", duplicate_keys(events, "event_id", "user_events")),
-        counted("duplicate_user_ids", duplicate_keys(users, "user_id", "users")),
-        counted("duplicate_subscription_ids", duplicate_keys(subscriptions, "subscription_id", "subscriptions")),
-        counted("null_required", check_required(users, events, subscriptions)),
-        counted("unknown_event_names", check_event_names(events)),
-        counted("orphan_events", orphans(events, users, "user_events", "event_id")),
-        counted("orphan_subscriptions", orphans(subscriptions, users, "subscriptions", "subscription_id")),
-        counted("skipped_steps", check_skipped_steps(events)),
-        counted("unmatched_subscription_starts", check_subscription_starts(subscriptions, events)),
+        counted(duplicate_keys(events, "event_id", "user_events"), duplicate_event_ids=rows),
+        counted(duplicate_keys(users, "user_id", "users"), duplicate_user_ids=rows),
+        counted(duplicate_keys(subscriptions, "subscription_id", "subscriptions"), duplicate_subscription_ids=rows),
+        counted(events, null_required=incomplete("user_events"), unknown_event_names=F.count_if(unknown_step())),
+        counted(users, null_required=incomplete("users")),
+        counted(subscriptions, null_required=incomplete("subscriptions")),
+        counted(per_user, orphan_events=F.sum(F.when(F.col("_known").isNull(), F.col("_rows"))),
+                skipped_steps=F.count(missing_step())),
+        counted(orphans(subscriptions, users, "subscriptions", "subscription_id"), orphan_subscriptions=rows),
+        counted(check_subscription_starts(subscriptions, events), unmatched_subscription_starts=rows),
     ]
-    summary = parts[0]
-    for part in parts[1:]:
-        summary = summary.unionByName(part)
-    return summary.select("check_name", F.col("offending").cast("long"),
-                          (F.col("offending") == 0).alias("passed"))
+    return (reduce(DataFrame.unionByName, parts).groupBy("check_name").agg(F.sum("offending").alias("offending"))
+            .withColumn("passed", F.col("offending") == 0))
 
 
 def late_event_report(raw_events: DataFrame, late_days: int = 7) -> DataFrame:

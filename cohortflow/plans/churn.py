@@ -28,8 +28,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortflow.functions.exact import pct_1dp
+from cohortflow.functions.stats import two_sided_p_value
 from cohortflow.operators.previous import with_previous
 from cohortflow.plans.funnel import CHANNEL
+from cohortflow.plans.sqlbits import two_sided_p_sql
 
 DAYS_PER_MONTH = 30
 
@@ -95,6 +97,43 @@ def reactivations(subscriptions: DataFrame) -> DataFrame:
         F.datediff("start_date", "previous_churn_date").alias("gap_days"))
 
 
+def retention_significance(subscriptions: DataFrame, as_of: str, baseline: str, alpha: float = 0.05,
+                           by: str = CHANNEL) -> DataFrame:
+    """Log-rank test of every other channel's subscription lifetimes against the baseline's.
+
+    Subscriptions still active count as unfinished at ``as_of``; a positive ``z`` means
+    that the channel churns faster. Lifetimes are whole days, so each channel shrinks to
+    one row per day before anything is compared, and the baseline's days are one array.
+    """
+    end = F.coalesce(F.col("churn_date"), F.lit(as_of).cast("date"))
+    days = (subscriptions.where(F.col(by).isNotNull())
+            .select(by, F.datediff(end, "start_date").alias("day"), F.col("churn_date").isNotNull().alias("churned"))
+            .where(F.col("day") >= 0)
+            .groupBy(by, "day").agg(F.count(F.lit(1)).alias("ended"), F.count_if("churned").alias("churned")))
+    base = days.where(F.col(by) == baseline).select(
+        F.collect_list(F.struct("day", F.lit(0).cast("long").alias("ended_a"), F.lit(0).cast("long").alias("churned_a"),
+                                F.col("ended").alias("ended_b"), F.col("churned").alias("churned_b")))).scalar()
+    others = days.where(F.col(by) != baseline)
+    own = others.select(by, "day", F.col("ended").alias("ended_a"), F.col("churned").alias("churned_a"),
+                        F.lit(0).cast("long").alias("ended_b"), F.lit(0).cast("long").alias("churned_b"))
+    both = (own.unionByName(others.select(by).distinct().select(by, F.inline(base)))
+            .groupBy(by, "day").agg(*[F.sum(c).alias(c) for c in own.columns[2:]]))
+    later = Window.partitionBy(by).orderBy(F.col("day").desc())
+    at_risk = both.select(by, (F.col("churned_a") + F.col("churned_b")).cast("double").alias("d"), "ended_a", "ended_b", "churned_a",
+                          F.sum("ended_a").over(later).cast("double").alias("a"),
+                          F.sum("ended_b").over(later).cast("double").alias("b"))
+    n, d = F.col("a") + F.col("b"), F.col("d")
+    sums = at_risk.groupBy(by).agg(
+        F.sum("ended_a").alias("subscriptions_a"), F.sum("ended_b").alias("_baseline"), F.sum("churned_a").alias("churned_a"),
+        F.sum(d * F.col("a") / n).alias("expected_a"),
+        F.sum(F.when(n > 1, d * F.col("a") * F.col("b") * (n - d) / (n * n * (n - 1))).otherwise(0.0)).alias("_variance"))
+    tested = sums.where(F.col("_baseline") > 0).withColumn("z", F.when(
+        F.col("_variance") > 0, (F.col("churned_a") - F.col("expected_a")) / F.sqrt("_variance")).otherwise(0.0))
+    return (tested.withColumn("p_value", two_sided_p_value(F.col("z")))
+            .select(F.col(by).alias("channel_a"), "subscriptions_a", "churned_a", "expected_a", "z", "p_value",
+                    (F.col("p_value") < alpha).alias("significant")))
+
+
 # Reference SQL (DuckDB) over the raw subscriptions table.
 CHURN_BY_TENURE_MONTH_SQL = """WITH outcomes AS (
     SELECT acquisition_channel,
@@ -140,3 +179,28 @@ SELECT user_id, previous_subscription_id, previous_channel, previous_churn_date
 FROM ordered
 WHERE previous_churn_date IS NOT NULL AND previous_churn_date >= previous_start_date
   AND start_date >= previous_churn_date"""
+
+RETENTION_SIGNIFICANCE_SQL = f"""WITH life AS (
+    SELECT acquisition_channel AS c, date_diff('day', start_date, coalesce(churn_date, DATE '2026-06-30')) AS t,
+           churn_date IS NOT NULL AS churned
+    FROM subscriptions WHERE acquisition_channel IS NOT NULL AND t >= 0),
+pairs AS (
+    SELECT c AS channel_a, t, churned, true AS own FROM life WHERE c <> 'Referral'
+    UNION ALL
+    SELECT o.c, b.t, b.churned, false FROM (SELECT DISTINCT c FROM life WHERE c <> 'Referral') o
+    JOIN life b ON b.c = 'Referral'),
+days AS (
+    SELECT channel_a, t, COUNT(*) FILTER (WHERE own) AS ended_a, COUNT(*) FILTER (WHERE own AND churned) AS churned_a,
+           COUNT(*) FILTER (WHERE NOT own) AS ended_b, CAST(COUNT(*) FILTER (WHERE churned) AS DOUBLE) AS d
+    FROM pairs GROUP BY channel_a, t),
+risk AS (
+    SELECT *, CAST(SUM(ended_a) OVER w AS DOUBLE) AS a, CAST(SUM(ended_a + ended_b) OVER w AS DOUBLE) AS n
+    FROM days WINDOW w AS (PARTITION BY channel_a ORDER BY t DESC)),
+sums AS (
+    SELECT channel_a, CAST(SUM(ended_a) AS BIGINT) AS subscriptions_a, CAST(SUM(churned_a) AS BIGINT) AS churned_a,
+           SUM(d * a / n) AS expected_a,
+           SUM(CASE WHEN n > 1 THEN d * a * (n - a) * (n - d) / (n * n * (n - 1)) ELSE 0 END) AS v
+    FROM risk GROUP BY channel_a HAVING SUM(ended_b) > 0),
+tested AS (SELECT *, CASE WHEN v > 0 THEN (churned_a - expected_a) / sqrt(v) ELSE 0 END AS z FROM sums),
+p AS (SELECT *, {two_sided_p_sql("abs(z)")} AS p_value FROM tested)
+SELECT channel_a, subscriptions_a, churned_a, expected_a, z, p_value, p_value < 0.05 AS significant FROM p"""

@@ -87,7 +87,11 @@ def funnel_stage_rates(steps: DataFrame) -> DataFrame:
 
 def funnel_by(steps: DataFrame, by: Sequence[str]) -> DataFrame:
     """Funnel counts per group with the three percentages, rounded to 1 dp."""
-    return _counts(steps, by).select(
+    return with_rates(_counts(steps, by), by)
+
+
+def with_rates(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    return counts.select(
         *by, "signups", "activated", "subscribed",
         pct_1dp(F.col("activated"), F.col("signups")).alias("activation_rate_pct"),
         pct_1dp(F.col("subscribed"), F.col("activated")).alias("subscribe_given_activated_pct"),
@@ -203,7 +207,40 @@ def approx_median_time_to_convert(steps: DataFrame, by: str = CHANNEL,
         .alias("median_days_activation_to_subscribe"))
 
 
+def conversion_curve(users: DataFrame, events: DataFrame, as_of: str, max_day: int = 60,
+                     by: str = CHANNEL) -> DataFrame:
+    """Share of signups subscribed by each day after signup, per channel.
+
+    A user counts at a day only if that day lies on or before ``as_of``. Users are
+    first counted per channel, last observable day and day of subscription; only
+    these few counts are spread over the days.
+    """
+    first = (step_events(events, ["subscribed"]).groupBy("user_id")
+             .agg(F.min("event_date").alias("_subscribed")))
+    lag = F.greatest(F.datediff("_subscribed", "signup_date"), F.lit(0))
+    days = (users.where(F.col("signup_date").isNotNull()).select("user_id", by, "signup_date").join(first, "user_id", "left")
+            .select(by, F.least(F.datediff(F.lit(as_of).cast("date"), "signup_date"), F.lit(max_day)).alias("_last"),
+                    F.when(F.col("_subscribed").isNotNull() & (lag <= max_day), lag).alias("_lag"))
+            .where(F.col("_last") >= 0)
+            .groupBy(by, "_last", "_lag").agg(F.count(F.lit(1)).alias("_users")))
+    return (days.withColumn("day_number", F.explode(F.sequence(F.lit(0), F.col("_last"))))
+            .groupBy(by, "day_number")
+            .agg(F.sum("_users").alias("signups_observable"),
+                 F.coalesce(F.sum(F.when(F.col("_lag") <= F.col("day_number"), F.col("_users"))), F.lit(0)).alias("subscribed"))
+            .withColumn("conversion_pct", F.col("subscribed") * 100.0 / F.col("signups_observable")))
+
+
 # Reference SQL (DuckDB) for the exact funnel results.
+CONVERSION_CURVE_SQL = """WITH first AS (
+    SELECT user_id, MIN(event_date) AS day FROM user_events
+    WHERE event_name = 'subscribed' AND event_date IS NOT NULL GROUP BY user_id)
+SELECT u.acquisition_channel, CAST(n AS INTEGER) AS day_number, COUNT(*) AS signups_observable,
+       COUNT(*) FILTER (WHERE f.day <= u.signup_date + CAST(n AS INTEGER)) AS subscribed,
+       100.0 * COUNT(*) FILTER (WHERE f.day <= u.signup_date + CAST(n AS INTEGER)) / COUNT(*) AS conversion_pct
+FROM users u LEFT JOIN first f ON f.user_id = u.user_id CROSS JOIN range(0, 61) days(n)
+WHERE u.signup_date + CAST(n AS INTEGER) <= DATE '2026-06-30'
+GROUP BY u.acquisition_channel, n"""
+
 USER_STEP_DATES_SQL = f"""WITH {STEP_DATES_CTE}
 SELECT user_id, acquisition_channel, signup_date, activated_date, subscribed_date
 FROM step_dates"""

@@ -132,6 +132,27 @@ def channel_scorecard(funnel: DataFrame, ci: DataFrame, ltv: DataFrame, tiers: D
                     "n_subscribers", "avg_ltv", "estimated_cac", "ltv_to_cac_ratio", "tier"))
 
 
+def cac_payback(subscriptions: DataFrame, costs: DataFrame, as_of: str, months: int = 12,
+                by: str = CHANNEL) -> DataFrame:
+    """Mean revenue per subscription by each 30-day month of its life, against the channel's cost.
+
+    A subscription counts at month ``m`` once ``30 * m`` days have passed since its
+    start, churned or not. All months are summed in one pass over the subscriptions.
+    """
+    age = F.datediff(F.lit(as_of).cast("date"), "start_date")
+    fee, tenure = money_units(F.col("monthly_fee")), tenure_days(as_of)
+    sums = subscriptions.where(F.col("monthly_fee").isNotNull()).groupBy(by).agg(F.array(*[F.struct(
+        F.lit(m).alias("month_number"),
+        F.count(F.when(age >= 30 * m, 1)).alias("n_observable"),
+        F.sum(F.when(age >= 30 * m, fee * F.least(tenure, F.lit(30 * m)))).alias("fee_days"))
+        for m in range(1, months + 1)]).alias("_months"))
+    paid = F.col("fee_days").cast("double") / (F.col("n_observable") * F.lit(30.0 * MONEY_SCALE))
+    return (sums.select(by, F.inline("_months")).where(F.col("n_observable") > 0)
+            .join(costs.select(by, F.col("estimated_cac").cast("double").alias("estimated_cac")), by)
+            .select(by, "month_number", "n_observable", paid.alias("avg_revenue"), "estimated_cac")
+            .withColumn("paid_back", F.col("avg_revenue") >= F.col("estimated_cac")))
+
+
 # Reference SQL (DuckDB), with the same exact integer rounding.
 def _ltv_sql(group_select: str, group_by: str) -> str:
     from cohortflow.plans.sqlbits import money_units_sql, ratio_half_up_sql
@@ -219,3 +240,13 @@ WHERE f.acquisition_channel IS NOT NULL"""
 
 
 CHANNEL_SCORECARD_SQL = _scorecard_sql()
+
+CAC_PAYBACK_SQL = """SELECT *, avg_revenue >= estimated_cac AS paid_back FROM (
+    SELECT s.acquisition_channel, CAST(m AS INTEGER) AS month_number, COUNT(*) AS n_observable,
+           AVG(CAST(s.monthly_fee AS DOUBLE)
+               * least(m, date_diff('day', s.start_date, coalesce(s.churn_date, DATE '2026-06-30')) / 30.0)) AS avg_revenue,
+           CAST(c.estimated_cac AS DOUBLE) AS estimated_cac
+    FROM subscriptions s JOIN channel_costs c ON c.acquisition_channel = s.acquisition_channel
+    CROSS JOIN range(1, 13) months(m)
+    WHERE s.monthly_fee IS NOT NULL AND s.start_date + CAST(30 * m AS INTEGER) <= DATE '2026-06-30'
+    GROUP BY s.acquisition_channel, m, c.estimated_cac)"""

@@ -234,7 +234,7 @@ def ingest_snapshot(spark: SparkSession, raw_users: DataFrame, raw_events: DataF
     classified = {"users": (raw_users, users), "events": (raw_events, events),
                   "subscriptions": (raw_subscriptions, subs)}
     write_versioned(spark, {name: df.where(F.col("reason").isNull()).drop("reason")
-                            for name, (_, df) in classified.items()}, snapshot_root)
+                            for name, (_, df) in classified.items()}, snapshot_root, {"events": ["event_name"]})
     write_versioned(spark, {name: df.where(F.col("reason").isNotNull())
                             for name, (_, df) in classified.items()}, quarantine_root)
 
