@@ -10,10 +10,12 @@ Parameters default to the standard analysis settings: the observed period
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortflow.plans import channels, checks, churn, funnel, report, retention, revenue, significance, value
-from cohortflow.session import scratch_path, store_path
+from cohortflow.plans import channels, checks, churn, funnel, propensity, report, retention, revenue, significance, value
+from cohortflow.session import checkpoint_dir, scratch_path, store_path
 from cohortflow.sources import snapshot
 from cohortflow.streaming import landing
 from cohortflow.streaming import source as stream_source
@@ -26,6 +28,8 @@ PERIOD_END = "2026-06-30"
 MAX_OFFSET = 12
 ALPHA = 0.05
 BASELINE = "Referral"
+LEARN_BEFORE = "2026-01-01"
+log = logging.getLogger(__name__)
 
 
 def _steps(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -144,6 +148,15 @@ def ci_separation(spark: SparkSession, base_dir: str) -> DataFrame:
     return significance.ci_separation(ci, BASELINE)
 
 
+def subscribe_propensity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score of every user not subscribed two weeks after signup; logs how well held-out users are ranked."""
+    checkpoint_dir(spark)
+    activity = propensity.early_activity(tables.read_users(spark, base_dir), tables.read_events(spark, base_dir), AS_OF).checkpoint()
+    scored = propensity.subscribe_propensity(activity, LEARN_BEFORE)
+    log.info("held-out pairs ranked rightly: %.3f", propensity.ranking_quality(scored, LEARN_BEFORE))
+    return scored.select("user_id", "score", "subscribed_later")
+
+
 # Retention ------------------------------------------------------------------------
 
 def _checkpoints(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -380,6 +393,13 @@ def store_quarantine(spark: SparkSession, base_dir: str, root: str | None = None
     return snapshot.read_versioned(spark, root, "events")
 
 
+def recover_quarantined_events(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Events whose misspelt step name was repaired, returned to the clean events under ``root``."""
+    return snapshot.recover_quarantined_events(
+        spark, tables.read_raw_events(spark, base_dir), tables.read_users(spark, base_dir),
+        root or store_path(spark, "recovered_events"), PERIOD_START, PERIOD_END)
+
+
 def assign_event_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     """Events renumbered 1..N in insert order."""
     return snapshot.assign_event_ids(tables.read_raw_events(spark, base_dir))

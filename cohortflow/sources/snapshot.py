@@ -19,6 +19,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Mapping, Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,14 +74,16 @@ def event_failure(start: str, end: str, steps: Sequence[str] = STEPS,
     ]))
 
 
-def classify_events(raw_events: DataFrame, users: DataFrame, start: str, end: str) -> DataFrame:
-    """Distinct event rows with ``reason``: the first test they fail, or NULL."""
+def classify_events(raw_events: DataFrame, users: DataFrame, start: str, end: str,
+                    more: Sequence[str] = ()) -> DataFrame:
+    """Distinct event rows, with the columns ``more``, and ``reason``: the first test they fail, or NULL."""
+    fields = [*EVENT_FIELDS, "received_at", *more]
     # Most rows already fail on a NULL or the step name; only the others need their user.
-    rows = raw_events.select(*EVENT_FIELDS, "received_at", value_failure().alias("reason"))
+    rows = raw_events.select(*fields, value_failure().alias("reason"))
     unfit = rows.where(F.col("reason").isNotNull())
     checked = known_user_flag(rows.where(F.col("reason").isNull()).drop("reason"), users)
     return dedupe_events(unfit.unionByName(
-        checked.select(*EVENT_FIELDS, "received_at", event_failure(start, end).alias("reason"))))
+        checked.select(*fields, event_failure(start, end).alias("reason"))))
 
 
 def quarantine_events(raw_events: DataFrame, users: DataFrame, start: str, end: str) -> DataFrame:
@@ -90,6 +93,39 @@ def quarantine_events(raw_events: DataFrame, users: DataFrame, start: str, end:
             .select(*EVENT_FIELDS, "reason"))
 
 
+def repair_step_names(raw_events: DataFrame, steps: Sequence[str] = STEPS) -> DataFrame:
+    """Events whose step name is wrong only in case or surrounding white space, corrected.
+
+    ``original_name`` keeps the name as delivered; all other names stay as they are.
+    """
+    name = F.translate(F.regexp_replace("event_name", r"^[ \t\r\n]+|[ \t\r\n]+\z", ""), ascii_uppercase, ascii_lowercase)
+    return (raw_events.withColumn("original_name", F.col("event_name"))
+            .withColumn("event_name", F.when(name.isin(*steps), name).otherwise(F.col("event_name"))))
+
+
+def recover_quarantined_events(spark: SparkSession, raw_events: DataFrame, users: DataFrame, root: str,
+                               start: str, end: str) -> DataFrame:
+    """Return events with repaired step names to the clean events; gives the recovered ones.
+
+    A new version under ``root`` holds the clean events, recovered ones included, and
+    the rest of the quarantine, so a repeated run adds no event twice. ``new_step``
+    tells whether the user had no clean event of that step before.
+    """
+    from cohortflow.session import checkpoint_dir
+
+    checkpoint_dir(spark)
+    classified = classify_events(repair_step_names(raw_events), users, start, end, ["original_name"]).checkpoint()
+    version = write_versioned(spark, {
+        "events": classified.where(F.col("reason").isNull()).drop("reason"),
+        "quarantine": classified.where(F.col("reason").isNotNull())}, root, {"events": ["event_name"]})
+    stored = read_versioned(spark, root, "events", version)
+    was_clean = F.col("original_name") == F.col("event_name")
+    before = stored.where(was_clean).select("user_id", "event_name", F.lit(False).alias("_new")).distinct()
+    return (stored.where(~was_clean).select(*EVENT_FIELDS, "original_name").distinct()
+            .join(before, ["user_id", "event_name"], "left")
+            .select(*EVENT_FIELDS, "original_name", F.coalesce("_new", F.lit(True)).alias("new_step")))
+
+
 def step_order(steps: Sequence[str] = STEPS) -> Column:
     """Rank of the event name: funnel steps in order, then every other name."""
     rank = F.lit(len(steps))
@@ -254,6 +290,15 @@ def ingest_snapshot(spark: SparkSession, raw_users: DataFrame, raw_events: DataF
 
 
 # Reference SQL (DuckDB).
+RECOVER_QUARANTINED_EVENTS_SQL = """WITH fit AS (
+    SELECT DISTINCT event_id, user_id, event_name, event_date,
+           translate(trim(event_name, chr(32) || chr(9) || chr(10) || chr(13)),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS step
+    FROM user_events WHERE user_id IN (SELECT user_id FROM users WHERE user_id IS NOT NULL)
+      AND event_date BETWEEN DATE '2024-07-01' AND DATE '2026-06-30')
+SELECT event_id, user_id, step AS event_name, event_date, event_name AS original_name,
+       NOT EXISTS (SELECT 1 FROM fit c WHERE c.user_id = f.user_id AND c.event_name = f.step) AS new_step
+FROM fit f WHERE step IN ('signup', 'activated', 'subscribed') AND step <> event_name"""
 LOAD_TABLES_SQL = "SELECT event_id, user_id, event_name, event_date FROM user_events"
 DEDUPE_EVENTS_SQL = "SELECT DISTINCT * FROM user_events"
 QUARANTINE_EVENTS_SQL = """SELECT event_id, user_id, event_name, event_date,
