@@ -2,13 +2,14 @@
 
 A window of a document is compared with a benchmark item of the same number of
 words. Every five-word shingle that a document shares with an item proposes the
-window that lines the two up. Each distinct window gets a 64-bit SimHash over
-its shingles, and a multi-index over eight 8-bit blocks finds every item whose
-fingerprint differs in at most ``radius`` bits: spread over eight blocks, so
-many differences leave at least one block with ``radius // 8`` or fewer, and
-the index holds every such neighbour of each item's blocks. Candidates are then
-verified by the exact similarity of the two bags of shingles, weighted by how
-often each shingle occurs.
+window that lines the two up, or the document's first one if the item would
+begin before the text, as when its first word is missing. Each distinct window
+gets a 64-bit SimHash over its shingles, and a multi-index over eight 8-bit
+blocks finds every item whose fingerprint differs in at most ``radius`` bits:
+spread over eight blocks, so many differences leave at least one block with
+``radius // 8`` or fewer, and the index holds every such neighbour of each
+item's blocks. Candidates are then verified by the exact similarity of the two
+bags of shingles, weighted by how often each shingle occurs.
 
 Words are lower-cased runs of characters other than white space. Items of fewer
 than five words count as a single shingle of their own length. NULL, empty and
@@ -102,8 +103,7 @@ def _passages(docs: DataFrame, items: DataFrame, size: int, similarity: float, r
     # posexplode_outer: the inner form adds a filter that would hash every text twice.
     shared = (docs.select("doc_id", F.posexplode_outer(shingle_hashes(F.col("text"), size)).alias("position", "hash"))
               .join(lined_up, "hash")
-              .select("doc_id", "n_words", (F.col("position") - F.col("offset")).alias("start_word"))
-              .where("start_word >= 0"))
+              .select("doc_id", "n_words", F.greatest(F.col("position") - F.col("offset"), F.lit(0)).alias("start_word")))
     places = saved(shared.groupBy("doc_id").agg(F.collect_set(F.struct("start_word", "n_words")).alias("places")),
                    "benchmark_places")
     cut = F.slice("shingles", F.col("place.start_word") + 1, F.col("place.n_words") - (size - 1))

@@ -151,6 +151,17 @@ def test_benchmark_passages(spark):
     assert decontaminate.find_benchmark_passages(docs.limit(0), benchmark).count() == 0
 
 
+def test_benchmark_passage_cut_at_the_start_of_a_document(spark):
+    item = [f"word{i}" for i in range(40)]
+    texts = [item[1:] + ["then", "more"], item[:2] + item[3:] + ["then", "more"], item[1:], ["before"] + item[1:], item[20:] + ["then"] * 30]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(0, " ".join(item))], "item_id long, text string")
+    found = {r["doc_id"]: r for r in decontaminate.find_benchmark_passages(docs, benchmark).collect()}
+    assert set(found) == {0, 1, 2, 3}
+    assert all(r["start_word"] == 0 for r in found.values())
+    assert found[0]["similarity"] == pytest.approx(35 / 37)
+
+
 def test_shards_are_near_equal_and_gapless(spark):
     texts = odd_texts()[:11] * 5 + ["one very common text"] * 300 + [prose(i, 40) for i in range(300)]
     docs = spark.createDataFrame([(i, t, "k") for i, t in enumerate(texts)], "doc_id long, text string, shard string")
