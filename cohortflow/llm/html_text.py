@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from typing import NamedTuple
 
 import pandas as pd
@@ -43,15 +43,28 @@ ASIDE_NAMES = set("nav navbar navigation menu header masthead footer sidebar asi
                   "sponsor sponsored cookie cookies consent notice notices alert popup modal newsletter subscribe signup login search "
                   "share sharing social related recommended comment comments reply replies disqus breadcrumb breadcrumbs pagination "
                   "pager widget toolbar copyright complementary contentinfo".split())
+COMMENTS = set("comment comments reply replies disqus".split())
+# Words that may stand beside the above in a name: "left-sidebar", but not "has-sidebar".
+PLACES = set("site page main primary secondary top bottom left right global mobile area bar box block container inner wrap wrapper "
+             "section list item items links buttons icons posts widgets text".split())
+LEAST_ASIDE_TEXT = 250  # characters outside links from which a part beside the text can be the text after all
+LEAST_BESIDE_COMMENTS = 0.1  # of a page's text; with less, the comments are its text
 
 
-def _is_aside(tag: str, more: str, in_article: bool) -> bool:
+def _aside_kind(tag: str, more: str, in_article: bool) -> str:
+    """Why an element stands beside the text: "always", "part", "comments", or "" if it does not."""
     if tag in ASIDE_TAGS:
-        return tag != "header" or not in_article
+        return "" if tag == "header" and in_article else "part" if tag == "form" else "always"
     if tag in ("html", "body", "main") or not more:
-        return False
-    names = " ".join(a or b or c for a, b, c in NAMES.findall(more)).lower()
-    return not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
+        return ""
+    kind = ""
+    for name in " ".join(a or b or c for a, b, c in NAMES.findall(more)).lower().split():
+        words = set(re.findall("[a-z]+", name))
+        if not words.isdisjoint(ASIDE_NAMES) and words <= ASIDE_NAMES | PLACES:
+            if not words.isdisjoint(COMMENTS):
+                return "comments"
+            kind = "part"
+    return kind
 
 
 def _component(tag: str, more: str) -> str:
@@ -66,21 +79,51 @@ class _Open(NamedTuple):
     tag: str
     path: str  # of the innermost container
     aside: bool
+    parts: frozenset[int]  # the open elements that are set aside unless they hold the page's text
     link: bool
-    article: bool
+    article: int  # the innermost article or main element, 0 if there is none
+
+
+class _Block(NamedTuple):
+    path: str
+    text: str
+    links: int
+    parts: frozenset[int]
+    article: int
+
+
+def _without_asides(blocks: list[_Block], comments: set[int], holders: dict[int, frozenset[int]]) -> list[tuple[str, str, int]]:
+    """Blocks outside the parts set aside; a part that holds the article or most of the text is kept."""
+    if any(b.parts for b in blocks):
+        weight = lambda some: sum(len(b.text) - b.links for b in some)
+        counted = [b for b in blocks if comments.isdisjoint(b.parts)]
+        if weight(counted) < LEAST_BESIDE_COMMENTS * weight(blocks):
+            counted = blocks
+        held, articles = Counter(), Counter()
+        for b in counted:
+            articles[b.article] += weight([b])
+            for part in b.parts:
+                held[part] += weight([b])
+        del articles[0]
+        article = max(articles, key=articles.get, default=0)
+        most = {part for part, n in held.items() if n >= LEAST_ASIDE_TEXT and 2 * n > weight(counted)}
+        kept = most | holders.get(article, frozenset())
+        blocks = [b for b in blocks if b.parts <= kept]
+    return [b[:3] for b in blocks]
 
 
 def read_blocks(page: str) -> list[tuple[str, str, int]]:
     """Text blocks in page order, without those set aside: path of the container, text, characters in links."""
     blocks, texts, links = [], [], 0
-    stack = [_Open("", "", False, False, False)]
+    comments, holders, opened = set(), {}, 0
+    stack = [_Open("", "", False, frozenset(), False, 0)]
 
     def flush() -> None:
         nonlocal links
         if texts:
             text = " ".join(html.unescape("".join(texts)).split())
             if text:
-                blocks.append((stack[-1].path, text, min(links, len(text))))
+                blocks.append(_Block(stack[-1].path, text, min(links, len(text)), stack[-1].parts, stack[-1].article))
             texts.clear()
             links = 0
 
@@ -88,7 +131,7 @@ def read_blocks(page: str) -> list[tuple[str, str, int]]:
         """End the innermost open element of these names, unless one of the limits is nearer."""
         for depth in range(len(stack) - 1, 0, -1):
             if stack[depth].tag in names:
-                if any(e.tag not in INLINE for e in stack[depth:]):
+                if any(e.tag not in INLINE for e in stack[depth:]) or stack[-1].parts != stack[depth - 1].parts:
                     flush()
                 del stack[depth:]
                 return
@@ -123,10 +166,20 @@ def read_blocks(page: str) -> list[tuple[str, str, int]]:
         path = top.path
         if tag not in INLINE and tag not in TEXT_BLOCKS:
             path = f"{path}/{_component(tag, more)}"
-        stack.append(_Open(tag, path, top.aside or _is_aside(tag, more, top.article), top.link or tag == "a",
-                           top.article or tag in ("article", "main")))
+        opened += 1
+        kind, parts, article = _aside_kind(tag, more, bool(top.article)), top.parts, top.article
+        aside = top.aside or kind == "always" or bool(kind) and tag in INLINE and tag not in SPACING
+        if kind and not aside:
+            flush()
+            parts |= {opened}
+            if kind == "comments":
+                comments.add(opened)
+        if tag in ("article", "main"):
+            article = opened
+            holders[article] = parts
+        stack.append(_Open(tag, path, aside, parts, top.link or tag == "a", article))
     flush()
-    return blocks
+    return _without_asides(blocks, comments, holders)
 
 
 def best_container(blocks: list[tuple[str, str, int]]) -> str | None:

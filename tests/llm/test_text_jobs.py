@@ -219,6 +219,19 @@ def test_main_text_leaves_everything_around_it_out(spark):
     assert html_text.extract_main_text(pages.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("opening, end", [
+    ('<div class="has-sidebar"><article class="post tag-search">', "</article></div>"), ('<div class="widget"><article class="promo">', "</article></div>"),
+    ('<div class="widget">', "</div>"), ('<form id="page"><div>', "</div></form>"), ('<table><tr><td class="main-menu">', "</td></tr></table>")])
+def test_names_around_the_article_do_not_hide_it(opening, end):
+    body = " ".join(prose(1, 80).split())
+    page = f'<body><div class="left-sidebar">Other posts</div>{opening}<p>{body}</p><div class="ad">Buy</div>{end}<div id="comments">{body * 3}</div></body>'
+    assert [text for _, text, _ in html_text.read_blocks(page)] == [body]
+
+
+def test_short_parts_beside_an_empty_article_stay_out():
+    assert html_text.read_blocks('<div class="ad">Buy now</div><article></article>') == []
+
+
 def brute_repeats(words: list[str]) -> int:
     runs = [tuple(words[i:i + 5]) for i in range(len(words) - 4)]
     times = Counter(runs)
