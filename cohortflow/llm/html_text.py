@@ -2,10 +2,10 @@
 
 Every page scores its containers by the text they hold outside links and votes
 for the best one, named by its path of tags and classes with numbers removed.
-The votes are counted per host in Spark, and each page's text is then taken
-again from its host's winning paths. A page on which none of them has text uses
-its own best container. Pages are parsed once, into text blocks that each name
-their container, so the second extraction is a filter over stored blocks.
+The votes are counted per host in Spark. Each page then takes its own best
+container, or the most voted one among those that score nearly as well on it, so
+a host may have several templates. Pages are parsed once, into text blocks that
+each name their container, so the second extraction is a filter over stored blocks.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter, defaultdict
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import pandas as pd
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from cohortflow.llm.storage import saved
 
 LEAST_SHARE = 0.05  # of a host's votes, so that a host keeps at most 20 paths
+NEAR_TIE = 2 / 3  # of the best score on a page, from which votes decide
 # Elements whose content is never text of the page.
 RAW = "script|style|noscript|template|textarea|svg|iframe|select|title|object"
 TOKENS = re.compile(
@@ -182,30 +184,58 @@ def read_blocks(page: str) -> list[tuple[str, str, int]]:
     return _without_asides(blocks, comments, holders)
 
 
-def best_container(blocks: list[tuple[str, str, int]]) -> str | None:
-    """Path of the container with the most text outside links; nested text counts half per level."""
+def container_scores(paths: Sequence[str], weights: Sequence[int]) -> dict[str, int]:
+    """Text outside links less text in links of each container; nested text counts half per level."""
     scores: dict[str, float] = defaultdict(float)
-    for path, text, links in blocks:
-        score = len(text) - 2 * links
+    for path, score in zip(paths, weights):
         for _ in range(3):
             scores[path] += score
             path, score = path.rpartition("/")[0], score / 2
             if not path:
                 break
+    return scores
+
+
+def best_container(paths: Sequence[str], weights: Sequence[int]) -> str | None:
+    """Path of the container with the best score, if it is above zero."""
+    scores = container_scores(paths, weights)
     best = max(scores, key=scores.get, default=None)
     return best if best and scores[best] > 0 else None
 
 
+def choose_container(paths: Sequence[str], weights: Sequence[int], voted: Sequence[str]) -> str:
+    """The page's best container, or the most voted one that scores nearly as well on this page.
+
+    A page without text outside links takes the first voted container it has, or all its text.
+    """
+    scores, best = container_scores(paths, weights), best_container(paths, weights)
+    least = NEAR_TIE * scores[best] if best else float("-inf")
+    return next((path for path in voted if path in scores and scores[path] >= least), best or "")
+
+
 def parse_pages(page: Column) -> Column:
-    """``best, paths, texts`` of each page: its best container and its text blocks with their containers."""
-    @F.pandas_udf("best string, paths array<string>, texts array<string>")
+    """``best, paths, texts, weights`` of each page: its best container and its text blocks.
+
+    A block has the path of its container and, as weight, its characters less twice those in links.
+    """
+    @F.pandas_udf("best string, paths array<string>, texts array<string>, weights array<int>")
     def parse(pages: pd.Series) -> pd.DataFrame:
-        parsed = [read_blocks(p or "") for p in pages]
-        return pd.DataFrame({"best": pd.Series([best_container(b) for b in parsed], dtype=object),
-                             "paths": [[p for p, _, _ in b] for b in parsed], "texts": [[t for _, t, _ in b] for b in parsed]})
+        rows = []
+        for page in pages:
+            blocks = read_blocks(page or "")
+            paths, weights = [p for p, _, _ in blocks], [len(t) - 2 * n for _, t, n in blocks]
+            rows.append((best_container(paths, weights), paths, [t for _, t, _ in blocks], weights))
+        return pd.DataFrame(rows, columns=["best", "paths", "texts", "weights"]).astype({"best": object})
     return parse(page)
 
 
+def chosen_container(paths: Column, weights: Column, voted: Column) -> Column:
+    @F.pandas_udf("string")
+    def choose(paths: pd.Series, weights: pd.Series, voted: pd.Series) -> pd.Series:
+        return pd.Series([choose_container(p, w.tolist(), () if v is None else v) for p, w, v in zip(paths, weights, voted)], dtype=object)
+    return choose(paths, weights, voted)
+
+
 def text_inside(container: Column) -> Column:
     """Blocks of ``texts`` whose container is this one or lies in it, joined by an empty line."""
     inside = F.filter(F.arrays_zip("paths", "texts"),
@@ -216,20 +246,17 @@ def text_inside(container: Column) -> Column:
 def extract_main_text(pages: DataFrame, least_share: float = LEAST_SHARE) -> DataFrame:
     """``page_id, url, text`` for every page; the text is empty if there is none.
 
-    NULL pages are empty. Pages without a readable host share the empty host.
+    NULL pages are empty. Pages without a readable host use their own best container.
     Repeated rows vote and are returned each; ties go to the first path in order.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
     rows = saved(pages.select("page_id", "url", host.alias("host"), parse_pages(F.col("html")).alias("parsed"))
                  .select("page_id", "url", "host", "parsed.*"), "page_blocks")
-    votes = (rows.where("best IS NOT NULL").groupBy("host", F.col("best").alias("path"))
+    votes = (rows.where("best IS NOT NULL AND host <> ''").groupBy("host", F.col("best").alias("path"))
              .agg(F.count(F.lit(1)).alias("votes")))
     share = F.col("votes") / F.sum("votes").over(Window.partitionBy("host"))
     winners = saved(votes.withColumn("share", share).where(F.col("share") >= least_share)
                     .groupBy("host").agg(F.array_sort(F.collect_list(F.struct((-F.col("votes")).alias("votes"), "path"))).alias("ranked"))
                     .select("host", F.col("ranked.path").alias("winners")), "host_paths")
-    own = F.array(F.coalesce("best", F.lit("")))
-    containers = F.concat(F.coalesce("winners", F.array().cast("array<string>")), own)
-    # The first container that has text on this page.
-    text = F.aggregate(containers, F.lit(""), lambda found, c: F.when(found == "", text_inside(c)).otherwise(found))
-    return rows.join(winners, "host", "left").select("page_id", "url", text.alias("text"))
+    chosen = rows.join(winners, "host", "left").withColumn("chosen", chosen_container(F.col("paths"), F.col("weights"), F.col("winners")))
+    return chosen.select("page_id", "url", text_inside(F.col("chosen")).alias("text"))

@@ -232,6 +232,23 @@ def test_short_parts_beside_an_empty_article_stay_out():
     assert html_text.read_blocks('<div class="ad">Buy now</div><article></article>') == []
 
 
+def test_pages_of_a_second_template_keep_their_article(spark):
+    body = [" ".join(prose(i, 80).split()) for i in range(12)]
+    page = '<div class="lead">{}</div><div><div class="links"><a href="/">{}</a></div><div class="story">{}</div></div>'
+    rows = [(i, "https://a.example.com/", page.format(body[i], "More", "")) for i in range(9)]
+    rows += [(9, "https://a.example.com/", page.format("Short teaser", body[0], body[9]))]
+    rows += [(i, None, page.format("", "More", body[i])) for i in (10, 11)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r["page_id"]: r["text"] for r in html_text.extract_main_text(pages).collect()}
+    assert all(body[i] in found[i] for i in range(12))
+
+
+def test_votes_decide_near_ties():
+    paths, weights = ["/article.a", "/article.b"], [100, 90]
+    assert html_text.choose_container(paths, weights, ["/article.b", "/article.a"]) == "/article.b"
+    assert html_text.choose_container(paths, [100, 20], ["/article.b"]) == "/article.a"
+
+
 def brute_repeats(words: list[str]) -> int:
     runs = [tuple(words[i:i + 5]) for i in range(len(words) - 4)]
     times = Counter(runs)
