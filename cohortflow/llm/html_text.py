@@ -4,7 +4,8 @@ Every page scores its containers by the text they hold outside links and votes
 for the best one, named by its path of tags and classes with numbers removed.
 The votes are counted per host in Spark. Each page then takes its own best
 container, or the most voted one among those that score nearly as well on it, so
-a host may have several templates. Pages are parsed once, into text blocks that
+a host may have several templates, and widens it to take in a headline or lead
+beside it. Pages are parsed once, into text blocks that
 each name their container, so the second extraction is a filter over stored blocks.
 """
 
@@ -204,13 +205,29 @@ def best_container(paths: Sequence[str], weights: Sequence[int]) -> str | None:
 
 
 def choose_container(paths: Sequence[str], weights: Sequence[int], voted: Sequence[str]) -> str:
-    """The page's best container, or the most voted one that scores nearly as well on this page.
+    """The page's best container, or the most voted one that scores nearly as well on this page, widened.
 
     A page without text outside links takes the first voted container it has, or all its text.
     """
     scores, best = container_scores(paths, weights), best_container(paths, weights)
     least = NEAR_TIE * scores[best] if best else float("-inf")
-    return next((path for path in voted if path in scores and scores[path] >= least), best or "")
+    chosen = next((path for path in voted if path in scores and scores[path] >= least), best or "")
+    return widened(chosen, paths, weights)
+
+
+def widened(path: str, paths: Sequence[str], weights: Sequence[int]) -> str:
+    """The article or main element around a container, else its parents while the text they add is mostly outside links."""
+    parts = path.split("/")
+    for depth in range(len(parts), 0, -1):
+        if parts[depth - 1].partition(".")[0] in ("article", "main"):
+            return "/".join(parts[:depth])
+    while path:
+        parent = path.rpartition("/")[0]
+        added = [w for p, w in zip(paths, weights) if f"{p}/".startswith(f"{parent}/") and not f"{p}/".startswith(f"{path}/")]
+        if added and sum(added) <= 0:
+            break
+        path = parent
+    return path
 
 
 def parse_pages(page: Column) -> Column:

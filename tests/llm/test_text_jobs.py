@@ -249,6 +249,16 @@ def test_votes_decide_near_ties():
     assert html_text.choose_container(paths, [100, 20], ["/article.b"]) == "/article.a"
 
 
+@pytest.mark.parametrize("page", [
+    '<article><h1>Title</h1><p>The lead.</p><div class="body">{}</div></article>',
+    '<main><h1>Title</h1><p>The lead.</p><ul><li>{}</ul></main><p>Beside it</p>',
+    '<div class="page"><div><h1>Title</h1><p>The lead.</p></div><div class="body"><p>{}</div></div><div><a href="/">More of this site</a></div>'])
+def test_headline_and_lead_beside_the_body_are_kept(spark, page):
+    body = " ".join(prose(4, 80).split())
+    pages = spark.createDataFrame([(1, "https://a.example.com/", page.format(body))], "page_id long, url string, html string")
+    assert html_text.extract_main_text(pages).first()["text"] == f"Title\n\nThe lead.\n\n{body}"
+
+
 def brute_repeats(words: list[str]) -> int:
     runs = [tuple(words[i:i + 5]) for i in range(len(words) - 4)]
     times = Counter(runs)
