@@ -199,6 +199,24 @@ def test_long_dialogues_go_on_in_segments(spark):
     assert sum(len(r["spans"]) for r in rows) == 25
 
 
+# The chat turns below are made up for the test.
+def test_later_segments_begin_with_rules_and_context(spark):
+    turns = [(c, i, "ab"[i % 2], f"m{i}") for c in (1, None) for i in range(35)]
+    turns = [(c, i, {0: "system", 12: "system", 29: "cy"}.get(i, role), text) for c, i, role, text in turns]
+    rows = chat.rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"), 10, 3).collect()
+    said = {(r["conv_id"], r["segment"], r["speaker"]): [int(x) for x in re.findall(r"\nm(\d+)<", r["text"])] for r in rows}
+    for conv in (1, None):
+        assert said[conv, 0, "a"] == [*range(10)]
+        assert said[conv, 1, "b"] == [0, *range(7, 20)]
+        assert said[conv, 2, "cy"] == [0, 12, *range(17, 30)]
+        assert said[conv, 3, "a"] == [0, 12, *range(27, 35)]
+        assert (conv, 3, "cy") not in said
+    assert sum(len(r["spans"]) for r in rows) == 2 * 33
+    assert all(r["n_messages"] == (5 if r["segment"] == 3 else 10) for r in rows)
+    trained = [r["text"][s["start"]:s["end"]] for r in rows for s in r["spans"]]
+    assert Counter(trained) == {f"m{i}<|im_end|>": 2 for i in range(35) if i not in (0, 12)}
+
+
 PAGE = """<!DOCTYPE html><html><head><title>Site</title><style>p{{}}</style></head><body>
 <header class="site-header"><a href="/">Home</a></header><div id="cookie-notice">We use cookies.</div>
 <div class="layout-{n}"><div class="post-body"><h1>{title}</h1><p>{first}<p>Fish &amp; chips,<br>caf&eacute;&nbsp;open.</p>
