@@ -60,8 +60,10 @@ def judge(text: str | None, compress) -> tuple:
     lines = [x for x in data.split(b"\n") if x.strip(BLANKS)]
     repeats = repeated_words(words)
     ratio = len(compress(data)) / size if size else 0.0
-    # A last piece shorter than a chunk is judged as part of the whole text only.
-    chunks = [len(compress(data[i:i + CHUNK_BYTES])) / CHUNK_BYTES for i in range(0, size - CHUNK_BYTES + 1, CHUNK_BYTES)]
+    starts = [*range(0, size - CHUNK_BYTES + 1, CHUNK_BYTES)]
+    if starts and size % CHUNK_BYTES:
+        starts.append(size - CHUNK_BYTES)  # the last chunk reaches back, so that the text's end is judged too
+    chunks = [len(compress(data[i:i + CHUNK_BYTES])) / CHUNK_BYTES for i in starts]
     fits, odd = within_bands(size, ratio, chunks)
     failed = len(words) < LEAST_WORDS or 100 * repeats > REPEATED_PERCENT * len(words)
     return (len(words), len(text or "") - (size - len(data.translate(None, BLANKS))), size - len(data.translate(None, SYMBOLS)),

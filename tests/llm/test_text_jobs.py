@@ -304,6 +304,15 @@ def test_compression_bands_reject_both_ends():
     assert not kept(" ".join(base64.b64encode(noise.randbytes(60)).decode() for _ in range(200)))
 
 
+def test_the_end_of_a_text_is_judged_as_a_chunk():
+    compress = text_rules.zstandard.ZstdCompressor(level=text_rules.LEVEL).compress
+    good = prose(3, 2000).encode()[:4500].decode(errors="ignore")
+    noise = random.Random(2)  # random characters made up for the test
+    junk = " ".join(base64.b85encode(noise.randbytes(40)).decode() for _ in range(70))[:3500]
+    assert text_rules.judge(good, compress)[-1]
+    assert not text_rules.judge(good + " " + junk, compress)[-1]
+
+
 def test_toxicity_learns_insults_but_not_identities(spark):
     # Invented insults stand in for toxic words.
     plain = [prose(i, 40) for i in range(200)]
