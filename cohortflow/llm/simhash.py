@@ -154,7 +154,27 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
 
 
 def keep_one_per_group(documents: DataFrame) -> DataFrame:
-    """``documents`` with one document of each near-duplicate group: the one with the smallest id."""
-    groups = near_duplicates(documents)
-    extra = saved(groups.where("doc_id <> component_id").select("doc_id").distinct(), "simhash_extra")
-    return documents.join(extra, "doc_id", "left_anti").select(documents.columns)
+    """``documents`` with one row of each near-duplicate group: the one with the smallest id.
+
+    Among different texts of one id the smallest hash decides. NULL ids come last,
+    so such a row stays only if its group has no other id. Of rows that repeat both
+    id and text, any one stays.
+    """
+    text_hash = F.xxhash64("text")
+    keys = saved(documents.select(F.col("doc_id").alias("key_id"), text_hash.alias("key_hash"), fingerprint_column(F.col("text")).alias("print"))
+                 .groupBy("key_id", "key_hash", "print").agg(F.count(F.lit(1)).alias("times")), "simhash_keys")
+    first = lambda key: F.min(key).alias("first")
+    firsts = saved(keys.groupBy("print").agg(first(F.struct(F.col("key_id").isNull().alias("unnamed"), "key_id", "key_hash"))), "simhash_distinct")
+    roots = connected(saved(linked_fingerprints(firsts.select("print")), "simhash_links"))
+    chosen = (firsts.join(roots, firsts["print"] == roots["node"], "left").groupBy(F.coalesce("root", "print").alias("root"))
+              .agg(first("first")).select(F.col("first.key_id").alias("chosen_id"), F.col("first.key_hash").alias("chosen_hash")))
+    stays = F.col("chosen_hash").isNotNull()
+    special = saved(keys.join(chosen, F.col("key_id").eqNullSafe(F.col("chosen_id")) & (F.col("key_hash") == F.col("chosen_hash")), "left")
+                    .where(~stays | (F.col("times") > 1)).select("key_id", "key_hash", stays.alias("stays")), "simhash_extra")
+    same = F.col("doc_id").eqNullSafe(F.col("key_id")) & (text_hash == F.col("key_hash"))
+    kept = documents.join(special, same, "left_anti")
+    repeated = special.where("stays")
+    if not repeated.isEmpty():
+        once = documents.join(repeated, same, "left_semi").withColumn("key_hash", text_hash).dropDuplicates(["doc_id", "key_hash"])
+        kept = kept.unionByName(once.drop("key_hash"))
+    return kept.select(documents.columns)

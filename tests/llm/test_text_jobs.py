@@ -116,6 +116,14 @@ def test_near_duplicates_equal_brute_force(spark):
     assert kept == set(group)
 
 
+def test_one_row_stays_of_each_group_whatever_its_ids(spark):
+    one, two, three, four = (prose(900 + i, 60) for i in range(4))
+    rows = [(1, one), (1, one), (2, one), (2, two), (None, three), (None, three), (None, four), (5, four)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in simhash.keep_one_per_group(docs).collect()]
+    assert Counter(kept) == Counter([(1, one), (2, two), (None, three), (5, four)])
+
+
 def test_links_across_cut_tiles_are_found(spark):
     pick = random.Random(5)
     values = {pick.getrandbits(64) for _ in range(150)}
