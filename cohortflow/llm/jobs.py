@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortflow.llm import byte_bpe, chat, decontaminate, html_text, line_quality, sharding, simhash, text_rules, token_store, toxicity
+from cohortflow.llm import byte_bpe, chat, decontaminate, html_text, line_quality, sharding, simhash, text_rules, token_store, toxicity, vector_groups
 from cohortflow.llm.labelled import in_fold
 from cohortflow.session import scratch_path
 
@@ -91,3 +91,9 @@ def text_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and the compression verdict of every document."""
     return (read_table(spark, folder, "documents").select("doc_id", text_rules.text_rules(F.col("text")).alias("rules"))
             .select("doc_id", "rules.*"))
+
+
+def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and near-duplicate group of every vector; one row of each group is kept."""
+    return (vector_groups.near_duplicate_vectors(read_table(spark, folder, "embeddings"))
+            .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id"))))

@@ -61,11 +61,9 @@ def fingerprint_column(text: Column, size: int = SHINGLE) -> Column:
     return prints(text)
 
 
-def _stars(a: np.ndarray, b: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
-    """Fingerprints of two tiles with the smallest one of their linked group."""
-    differing = (a[:, None] ^ b[None, :]).view(np.uint64)  # numpy counts the bits of a signed number's absolute value
-    left, right = np.nonzero(np.bitwise_count(differing) <= radius)
-    nodes, index = np.unique(np.concatenate([a[left], b[right]]), return_inverse=True)
+def spanning_links(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links ``left[i], right[i]`` as one link from each node to the smallest node of its linked group."""
+    nodes, index = np.unique(np.concatenate([left, right]), return_inverse=True)
     x, y = index[:len(left)], index[len(left):]
     label = np.arange(len(nodes))
     while True:
@@ -81,6 +79,13 @@ def _stars(a: np.ndarray, b: np.ndarray, radius: int) -> tuple[np.ndarray, np.nd
     return nodes[linked], nodes[label[linked]]
 
 
+def _stars(a: np.ndarray, b: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
+    """Fingerprints of two tiles with the smallest one of their linked group."""
+    differing = (a[:, None] ^ b[None, :]).view(np.uint64)  # numpy counts the bits of a signed number's absolute value
+    left, right = np.nonzero(np.bitwise_count(differing) <= radius)
+    return spanning_links(a[left], b[right])
+
+
 def linked_fingerprints(prints: DataFrame, radius: int = MAX_BITS, tile_rows: int = TILE_ROWS) -> DataFrame:
     """Links ``(node, other)`` that join all distinct ``print`` values within ``radius`` bits."""
     width = 64 // QUARTERS
