@@ -14,9 +14,10 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortflow.plans import channels, checks, churn, funnel, propensity, report, retention, revenue, significance, value
-from cohortflow.session import checkpoint_dir, scratch_path, store_path
-from cohortflow.sources import snapshot
+from cohortflow.plans import (behaviour, billing, channels, checks, churn, forecast, funnel, propensity, reach, report, retention,
+                              revenue, significance, value)
+from cohortflow.session import checkpoint_dir, store_path
+from cohortflow.sources import closing, snapshot
 from cohortflow.streaming import landing
 from cohortflow.streaming import source as stream_source
 from cohortflow.streaming import state as stream_state
@@ -29,6 +30,7 @@ MAX_OFFSET = 12
 ALPHA = 0.05
 BASELINE = "Referral"
 LEARN_BEFORE = "2026-01-01"
+BACKTEST_FROM = "2025-12-31"
 log = logging.getLogger(__name__)
 
 
@@ -105,6 +107,29 @@ def conversion_curve(spark: SparkSession, base_dir: str) -> DataFrame:
     return funnel.conversion_curve(tables.read_users(spark, base_dir), tables.read_events(spark, base_dir), AS_OF)
 
 
+def funnel_in_order(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The funnel per channel for users who took its steps in order within 30 days."""
+    return behaviour.funnel_in_order(tables.read_users(spark, base_dir), tables.read_events(spark, base_dir), AS_OF)
+
+
+def early_action_lift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First-week actions whose users subscribe more often afterwards."""
+    return behaviour.early_action_lift(tables.read_users(spark, base_dir), tables.read_events(spark, base_dir), AS_OF)
+
+
+def reach_by_period(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Distinct users per month, quarter and whole period, from daily summaries stored under ``root``."""
+    root = root or store_path(spark, "daily_reach", base_dir)
+    daily = reach.daily_reach(tables.read_users(spark, base_dir), tables.read_events(spark, base_dir))
+    snapshot.write_versioned(spark, {"days": daily}, root)
+    return reach.reach_by_period(snapshot.read_versioned(spark, root, "days"), PERIOD_START, PERIOD_END)
+
+
+def conversion_change_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each quarter's change in conversion, split into channels converting differently and signups shifting."""
+    return channels.conversion_change_drivers(tables.read_users(spark, base_dir), tables.read_events(spark, base_dir), AS_OF, PERIOD_START)
+
+
 # Conversion statistics ----------------------------------------------------------
 
 def _channel_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -137,6 +162,11 @@ def pairwise_significance(spark: SparkSession, base_dir: str) -> DataFrame:
     return significance.pairwise_significance(_channel_counts(spark, base_dir), alpha=ALPHA)
 
 
+def corrected_significance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """z-test of every pair of channels, corrected for testing them all at once."""
+    return channels.corrected_significance(_steps(spark, base_dir), ALPHA)
+
+
 def significance_vs_best(spark: SparkSession, base_dir: str) -> DataFrame:
     """z-test of the best-converting channel against every other channel."""
     return significance.significance_vs_best(_channel_counts(spark, base_dir), alpha=ALPHA)
@@ -214,6 +244,11 @@ def retention_significance(spark: SparkSession, base_dir: str) -> DataFrame:
     return churn.retention_significance(tables.read_subscriptions(spark, base_dir), AS_OF, BASELINE, ALPHA)
 
 
+def survival_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of subscriptions still running after each day of life, with a confidence band."""
+    return churn.survival_curve(tables.read_subscriptions(spark, base_dir), AS_OF, ALPHA)
+
+
 # Revenue movements ------------------------------------------------------------------
 
 def subscription_movements(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -227,6 +262,17 @@ def mrr_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     return revenue.mrr_by_month(tables.read_subscriptions(spark, base_dir), PERIOD_START, PERIOD_END)
 
 
+def mrr_bridge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What new, returning, upgraded, downgraded and lost subscribers changed in each month's revenue."""
+    return billing.mrr_bridge(tables.read_subscriptions(spark, base_dir), PERIOD_START, PERIOD_END)
+
+
+def billing_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Subscriptions with their nearest subscribed event, and subscribed users who were never billed."""
+    return billing.billing_reconciliation(tables.read_subscriptions(spark, base_dir), tables.read_events(spark, base_dir),
+                                          PERIOD_START, PERIOD_END)
+
+
 # Lifetime value -------------------------------------------------------------------------
 
 def subscriber_tenure(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -275,6 +321,11 @@ def channel_tenure_days(spark: SparkSession, base_dir: str) -> DataFrame:
                                      tables.read_events(spark, base_dir))
 
 
+def projected_ltv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lifetime value a year past today, and how the same forecast did half a year ago."""
+    return forecast.projected_ltv(tables.read_subscriptions(spark, base_dir), AS_OF, BACKTEST_FROM)
+
+
 def approx_tenure_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate tenure quartiles per channel."""
     return value.approx_tenure_quantiles(tables.read_subscriptions(spark, base_dir), AS_OF)
@@ -387,17 +438,28 @@ def quarantine_events(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def store_quarantine(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
-    """Write the quarantined event rows as a new committed version under ``root``."""
-    root = root or store_path(spark, "quarantine")
-    snapshot.write_versioned(spark, {"events": quarantine_events(spark, base_dir)}, root)
-    return snapshot.read_versioned(spark, root, "events")
+    """Store clean events and the quarantined ones under ``root``; returns the quarantined ones."""
+    root = root or store_path(spark, "funnel_events", base_dir)
+    snapshot.store_classified_events(spark, tables.read_raw_events(spark, base_dir),
+                                     tables.read_users(spark, base_dir), root, PERIOD_START, PERIOD_END)
+    return snapshot.read_quarantined_events(spark, root)
 
 
 def recover_quarantined_events(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
-    """Events whose misspelt step name was repaired, returned to the clean events under ``root``."""
-    return snapshot.recover_quarantined_events(
-        spark, tables.read_raw_events(spark, base_dir), tables.read_users(spark, base_dir),
-        root or store_path(spark, "recovered_events"), PERIOD_START, PERIOD_END)
+    """Events whose misspelt step name was repaired, moved from the stored quarantine to the clean events.
+
+    Stores both first if ``root`` is still empty.
+    """
+    root = root or store_path(spark, "funnel_events", base_dir)
+    if snapshot.committed(spark, root) is None:
+        store_quarantine(spark, base_dir, root)
+    return snapshot.recover_quarantined_events(spark, tables.read_users(spark, base_dir), root, PERIOD_START, PERIOD_END)
+
+
+def monthly_close(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Close every month not closed yet; users per month and step when it closed and by now."""
+    return closing.monthly_close(spark, tables.read_raw_events(spark, base_dir), tables.read_users(spark, base_dir),
+                                 root or store_path(spark, "monthly_close", base_dir), PERIOD_START, PERIOD_END)
 
 
 def assign_event_ids(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -408,7 +470,7 @@ def assign_event_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 def write_snapshot(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Store users, events and subscriptions as a new snapshot under ``root``."""
     data = tables.load_tables(spark, base_dir, with_costs=False)
-    root = root or store_path(spark, "snapshot")
+    root = root or store_path(spark, "raw_snapshot", base_dir)
     return snapshot.write_snapshot(spark, {"users": data.users, "events": data.events,
                                            "subscriptions": data.subscriptions}, root)
 
@@ -419,8 +481,8 @@ def ingest_snapshot(spark: SparkSession, base_dir: str, snapshot_root: str | Non
     return snapshot.ingest_snapshot(
         spark, tables.read_users(spark, base_dir), tables.read_raw_events(spark, base_dir),
         tables.read_subscriptions(spark, base_dir),
-        snapshot_root or store_path(spark, "snapshot"),
-        quarantine_root or store_path(spark, "quarantine"), PERIOD_START, PERIOD_END)
+        snapshot_root or store_path(spark, "clean_snapshot", base_dir),
+        quarantine_root or store_path(spark, "rejected_rows", base_dir), PERIOD_START, PERIOD_END)
 
 
 # Reports ------------------------------------------------------------------------------------
@@ -437,12 +499,12 @@ def growth_review(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # Streaming ------------------------------------------------------------------------------------
-# Each job streams the folder's event file to completion into fresh folders
-# under the checkpoint directory and returns the stored result.
+# Each job streams what has arrived since its last run on the folder, from where
+# that run ended or stopped, and returns the stored result.
 
 def streaming_event_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Land the event stream with each delivered event stored once."""
-    root = scratch_path(spark, "streaming_event_dedup")
+    root = store_path(spark, "streaming_event_dedup", base_dir)
     query = landing.start_event_dedup(stream_source.event_stream(spark, base_dir),
                                       f"{root}/events", f"{root}/checkpoint")
     query.awaitTermination()
@@ -451,7 +513,7 @@ def streaming_event_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def streaming_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validate arriving events; returns the quarantined rows with their reason."""
-    root = scratch_path(spark, "streaming_quarantine")
+    root = store_path(spark, "streaming_quarantine", base_dir)
     query = landing.start_quarantine(stream_source.event_stream(spark, base_dir),
                                      tables.read_users(spark, base_dir), f"{root}/events",
                                      f"{root}/checkpoint", PERIOD_START, PERIOD_END)
@@ -461,7 +523,7 @@ def streaming_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def streaming_step_dates_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-user latest step dates maintained by merging each batch."""
-    root = scratch_path(spark, "streaming_step_dates")
+    root = store_path(spark, "streaming_step_dates", base_dir)
     query = stream_state.start_step_dates_upsert(stream_source.event_stream(spark, base_dir),
                                                  f"{root}/store", f"{root}/checkpoint")
     query.awaitTermination()
@@ -470,7 +532,7 @@ def streaming_step_dates_upsert(spark: SparkSession, base_dir: str) -> DataFrame
 
 def streaming_funnel_by_channel(spark: SparkSession, base_dir: str) -> DataFrame:
     """The per-channel funnel kept current over the event stream."""
-    root = scratch_path(spark, "streaming_funnel")
+    root = store_path(spark, "streaming_funnel", base_dir)
     users = tables.read_users(spark, base_dir)
     query = stream_state.start_funnel_by_channel(stream_source.event_stream(spark, base_dir), users,
                                                  f"{root}/output", f"{root}/checkpoint")
@@ -480,7 +542,7 @@ def streaming_funnel_by_channel(spark: SparkSession, base_dir: str) -> DataFrame
 
 def streaming_daily_step_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct users and rows per event day and step over the event stream."""
-    root = scratch_path(spark, "streaming_daily_counts")
+    root = store_path(spark, "streaming_daily_counts", base_dir)
     for query in stream_state.start_daily_step_counts(stream_source.event_stream(spark, base_dir),
                                                       f"{root}/output", f"{root}/checkpoint"):
         query.awaitTermination()

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortflow.functions.exact import pct_1dp
-from cohortflow.functions.stats import two_sided_p_value
+from cohortflow.functions.stats import critical_value, two_sided_p_value
 from cohortflow.operators.previous import with_previous
 from cohortflow.plans.funnel import CHANNEL
 from cohortflow.plans.sqlbits import two_sided_p_sql
@@ -97,6 +97,35 @@ def reactivations(subscriptions: DataFrame) -> DataFrame:
         F.datediff("start_date", "previous_churn_date").alias("gap_days"))
 
 
+def lifetimes(subscriptions: DataFrame, as_of: str, by: str = CHANNEL) -> DataFrame:
+    """Per channel and whole day of life, how many subscriptions ended or were last seen, and how many churned."""
+    end = F.coalesce(F.col("churn_date"), F.lit(as_of).cast("date"))
+    return (subscriptions.select(by, F.datediff(end, "start_date").alias("day"), F.col("churn_date").isNotNull().alias("churned"))
+            .where(F.col("day") >= 0)
+            .groupBy(by, "day").agg(F.count(F.lit(1)).alias("ended"), F.count_if("churned").alias("churned")))
+
+
+def survival_curve(subscriptions: DataFrame, as_of: str, alpha: float = 0.05, by: str = CHANNEL) -> DataFrame:
+    """Share of subscriptions still running after each day of life on which one churned, with its confidence band.
+
+    The product-limit estimate: subscriptions still active at ``as_of`` count for as
+    long as they were seen. The band follows from the variance of the estimate's
+    double logarithm, so it stays within 0 and 1.
+    """
+    ordered = Window.partitionBy(by).orderBy("day_number")  # one row per day, not per subscription
+    later = Window.partitionBy(by).orderBy(F.col("day").desc())
+    days = (lifetimes(subscriptions, as_of, by).withColumn("at_risk", F.sum("ended").over(later)).where(F.col("churned") > 0)
+            .select(by, F.col("day").alias("day_number"), "at_risk", "churned"))
+    left = F.nullif(F.col("at_risk") - F.col("churned"), F.lit(0))
+    curve = days.withColumns({"survival": F.product(1 - F.col("churned") / F.col("at_risk")).over(ordered),
+                              "_variance": F.sum(F.col("churned") / (F.col("at_risk") * left)).over(ordered)})
+    survives = F.col("survival") > 0
+    spread = F.exp(critical_value(alpha) * F.sqrt("_variance") / F.abs(F.ln("survival")))
+    return curve.select(by, "day_number", "at_risk", "churned", "survival",
+                        F.when(survives, F.pow("survival", spread)).alias("ci_low"),
+                        F.when(survives, F.pow("survival", 1 / spread)).alias("ci_high"))
+
+
 def retention_significance(subscriptions: DataFrame, as_of: str, baseline: str, alpha: float = 0.05,
                            by: str = CHANNEL) -> DataFrame:
     """Log-rank test of every other channel's subscription lifetimes against the baseline's.
@@ -105,11 +134,7 @@ def retention_significance(subscriptions: DataFrame, as_of: str, baseline: str,
     that the channel churns faster. Lifetimes are whole days, so each channel shrinks to
     one row per day before anything is compared, and the baseline's days are one array.
     """
-    end = F.coalesce(F.col("churn_date"), F.lit(as_of).cast("date"))
-    days = (subscriptions.where(F.col(by).isNotNull())
-            .select(by, F.datediff(end, "start_date").alias("day"), F.col("churn_date").isNotNull().alias("churned"))
-            .where(F.col("day") >= 0)
-            .groupBy(by, "day").agg(F.count(F.lit(1)).alias("ended"), F.count_if("churned").alias("churned")))
+    days = lifetimes(subscriptions.where(F.col(by).isNotNull()), as_of, by)
     base = days.where(F.col(by) == baseline).select(
         F.collect_list(F.struct("day", F.lit(0).cast("long").alias("ended_a"), F.lit(0).cast("long").alias("churned_a"),
                                 F.col("ended").alias("ended_b"), F.col("churned").alias("churned_b")))).scalar()
@@ -204,3 +229,13 @@ sums AS (
 tested AS (SELECT *, CASE WHEN v > 0 THEN (churned_a - expected_a) / sqrt(v) ELSE 0 END AS z FROM sums),
 p AS (SELECT *, {two_sided_p_sql("abs(z)")} AS p_value FROM tested)
 SELECT channel_a, subscriptions_a, churned_a, expected_a, z, p_value, p_value < 0.05 AS significant FROM p"""
+SURVIVAL_CURVE_SQL = """WITH l AS (
+    SELECT acquisition_channel AS c, COALESCE(churn_date, DATE '2026-06-30') - start_date AS day, churn_date IS NOT NULL AS churned FROM subscriptions),
+d AS (SELECT c, day, COUNT(*) AS n, COUNT(*) FILTER (WHERE churned) AS churned FROM l WHERE day >= 0 GROUP BY c, day),
+r AS (SELECT *, SUM(n) OVER (PARTITION BY c ORDER BY day DESC) AS at_risk FROM d),
+s AS (SELECT c, day, at_risk, churned, product(1 - churned / at_risk) OVER w AS survival,
+             SUM(churned / (at_risk * nullif(at_risk - churned, 0))) OVER w AS g
+      FROM r WHERE churned > 0 WINDOW w AS (PARTITION BY c ORDER BY day)),
+b AS (SELECT *, exp(1.959963984540054 * sqrt(g) / abs(ln(nullif(survival, 0)))) AS h FROM s)
+SELECT c AS acquisition_channel, CAST(day AS INTEGER) AS day_number, at_risk, churned, survival, pow(survival, h) AS ci_low, pow(survival, 1 / h) AS ci_high
+FROM b"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -46,9 +47,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return configured.rstrip("/")
 
 
-def store_path(spark: SparkSession, name: str) -> str:
-    """The default folder of a stored result, the same for every run, under the checkpoint directory."""
-    return f"{checkpoint_dir(spark)}/cohortflow/stores/{name}"
+def store_path(spark: SparkSession, name: str, source: str) -> str:
+    """The default folder of a stored result: the same for every run over the input folder ``source``."""
+    place = hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:16]
+    return f"{checkpoint_dir(spark)}/cohortflow/stores/{place}/{name}"
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:

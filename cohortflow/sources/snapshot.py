@@ -1,7 +1,7 @@
 """Cleaning raw events and storing analysis snapshots.
 
-A snapshot store is a folder of immutable versions plus an append-only commit
-log::
+Each store keeps one kind of data. It is a folder of immutable versions plus an
+append-only commit log::
 
     <root>/v=<version>/<table>/...   one Parquet folder per table
     <root>/_commits/                  one JSON row per committed version
@@ -9,9 +9,9 @@ log::
 A write goes to a brand-new version folder and is committed by appending one
 row to the log once every table is written, so a write that stops part way
 leaves an uncommitted folder that readers never see, and repeating a write
-commits another complete copy that replaces the previous one for readers. No
-existing file is overwritten or deleted. Old versions stay until an operator
-removes them.
+commits another complete copy that replaces the previous one for readers. A
+version can also take unchanged tables over from the one before. No existing
+file is overwritten or deleted. Old versions stay until an operator removes them.
 """
 
 from __future__ import annotations
@@ -21,7 +21,8 @@ import uuid
 from collections.abc import Mapping, Sequence
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow.operators.joins import join_to_keyed
@@ -32,6 +33,7 @@ from cohortflow.sources.tables import EVENTS_COLUMNS
 # Reasons an event row is unfit for the funnel, in the order they are tested.
 QUARANTINE_REASONS = ("null_user_id", "null_event_name", "null_event_date", "unknown_step",
                       "orphan_user", "outside_window")
+COMMIT = "version string, committed_at string, tables map<string,string>, upto string"
 EVENT_FIELDS = [name for name, _ in EVENTS_COLUMNS]
 
 
@@ -93,37 +95,74 @@ def quarantine_events(raw_events: DataFrame, users: DataFrame, start: str, end:
             .select(*EVENT_FIELDS, "reason"))
 
 
+def step_name(name: Column) -> Column:
+    """``name`` without surrounding white space and with A-Z in lower case."""
+    return F.translate(F.regexp_replace(name, r"^[ \t\r\n]+|[ \t\r\n]+\z", ""), ascii_uppercase, ascii_lowercase)
+
+
 def repair_step_names(raw_events: DataFrame, steps: Sequence[str] = STEPS) -> DataFrame:
     """Events whose step name is wrong only in case or surrounding white space, corrected.
 
     ``original_name`` keeps the name as delivered; all other names stay as they are.
     """
-    name = F.translate(F.regexp_replace("event_name", r"^[ \t\r\n]+|[ \t\r\n]+\z", ""), ascii_uppercase, ascii_lowercase)
+    name = step_name(F.col("event_name"))
     return (raw_events.withColumn("original_name", F.col("event_name"))
             .withColumn("event_name", F.when(name.isin(*steps), name).otherwise(F.col("event_name"))))
 
 
-def recover_quarantined_events(spark: SparkSession, raw_events: DataFrame, users: DataFrame, root: str,
-                               start: str, end: str) -> DataFrame:
-    """Return events with repaired step names to the clean events; gives the recovered ones.
+def store_classified_events(spark: SparkSession, raw_events: DataFrame, users: DataFrame, root: str,
+                            start: str, end: str) -> None:
+    """Store clean and quarantined events under ``root``, replacing what was there.
 
-    A new version under ``root`` holds the clean events, recovered ones included, and
-    the rest of the quarantine, so a repeated run adds no event twice. ``new_step``
-    tells whether the user had no clean event of that step before.
+    Quarantined events whose step name may only be misspelt have a table of their own.
     """
     from cohortflow.session import checkpoint_dir
 
     checkpoint_dir(spark)
-    classified = classify_events(repair_step_names(raw_events), users, start, end, ["original_name"]).checkpoint()
-    version = write_versioned(spark, {
-        "events": classified.where(F.col("reason").isNull()).drop("reason"),
-        "quarantine": classified.where(F.col("reason").isNotNull())}, root, {"events": ["event_name"]})
-    stored = read_versioned(spark, root, "events", version)
-    was_clean = F.col("original_name") == F.col("event_name")
-    before = stored.where(was_clean).select("user_id", "event_name", F.lit(False).alias("_new")).distinct()
-    return (stored.where(~was_clean).select(*EVENT_FIELDS, "original_name").distinct()
-            .join(before, ["user_id", "event_name"], "left")
-            .select(*EVENT_FIELDS, "original_name", F.coalesce("_new", F.lit(True)).alias("new_step")))
+    rows = classify_events(raw_events, users, start, end).checkpoint()
+    unfit = rows.where(F.col("reason").isNotNull())
+    misspelt = (F.col("reason") == "unknown_step") & step_name(F.col("event_name")).isin(*STEPS)
+    write_versioned(spark, {"events": rows.where(F.col("reason").isNull()).drop("reason"),
+                            "misspelt": unfit.where(misspelt), "quarantine": unfit.where(~misspelt)}, root)
+
+
+def read_clean_events(spark: SparkSession, root: str) -> DataFrame:
+    """Stored events fit for the funnel, with those recovered from quarantine."""
+    events = read_versioned(spark, root, "events").select(EVENT_FIELDS)
+    if "recovered" not in committed(spark, root)["tables"]:
+        return events
+    return events.unionByName(read_versioned(spark, root, "recovered").select(EVENT_FIELDS))
+
+
+def read_quarantined_events(spark: SparkSession, root: str) -> DataFrame:
+    """Stored events that are still unfit for the funnel, each with the first reason it fails."""
+    return (read_versioned(spark, root, "quarantine").unionByName(read_versioned(spark, root, "misspelt"))
+            .select(*EVENT_FIELDS, "reason"))
+
+
+def recover_quarantined_events(spark: SparkSession, users: DataFrame, root: str, start: str, end: str) -> DataFrame:
+    """Move stored events with a misspelt step name from quarantine to the clean events; gives all recovered so far.
+
+    Only the misspelt rows are read and stored again. Those that fail another test
+    stay in quarantine, and a repeated run finds nothing left to move. ``new_step``
+    tells whether the user had no clean event of that step before.
+    """
+    repaired = (known_user_flag(repair_step_names(read_versioned(spark, root, "misspelt")), users)
+                .withColumn("reason", event_failure(start, end)).drop("_known_user"))
+    fit = repaired.where(F.col("reason").isNull()).select(*EVENT_FIELDS, "original_name").distinct()
+    first = "recovered" not in committed(spark, root)["tables"]
+    if first or not fit.isEmpty():
+        steps = ["user_id", "event_name"]
+        had = (read_versioned(spark, root, "events").select(steps).join(fit.select(steps).distinct(), steps, "left_semi")
+               .distinct().withColumn("_new", F.lit(False)))
+        fit = (fit.join(had, steps, "left")
+               .select(*EVENT_FIELDS, "original_name", F.coalesce("_new", F.lit(True)).alias("new_step")))
+        if not first:
+            fit = fit.unionByName(read_versioned(spark, root, "recovered"))
+        left = (repaired.where(F.col("reason").isNotNull())
+                .withColumn("event_name", F.col("original_name")).withColumn("reason", F.lit("unknown_step")).drop("original_name"))
+        write_versioned(spark, {"recovered": fit, "misspelt": left}, root, keep=["events", "quarantine"])
+    return read_versioned(spark, root, "recovered")
 
 
 def step_order(steps: Sequence[str] = STEPS) -> Column:
@@ -161,35 +200,64 @@ def version_path(root: str, version: str, table: str) -> str:
     return f"{root.rstrip('/')}/v={version}/{table}"
 
 
+def write_table(frame: DataFrame, root: str, version: str, table: str, partition_by: Sequence[str] = ()) -> None:
+    """Write one table of a version; readers see it once the version is committed."""
+    frame.write.partitionBy(*partition_by).parquet(version_path(root, version, table))
+
+
+def commit(spark: SparkSession, root: str, version: str, tables: Mapping[str, str], upto: str | None = None) -> None:
+    """Make a version visible: ``tables`` names the version folder that holds each table.
+
+    ``upto`` can say how far the input was read.
+    """
+    row = [(version, dt.datetime.now(dt.timezone.utc).isoformat(), dict(tables), upto)]
+    spark.createDataFrame(row, COMMIT).coalesce(1).write.mode("append").json(_commit_log(root))
+
+
+def commits(spark: SparkSession, root: str) -> list[Row]:
+    """All committed versions of a store, oldest first; none if nothing was stored yet."""
+    try:
+        log = spark.read.schema(COMMIT).json(_commit_log(root))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
+    return log.orderBy("version").collect()  # one small row per write
+
+
+def committed(spark: SparkSession, root: str) -> Row | None:
+    """The newest committed version of a store, or None."""
+    return (commits(spark, root) or [None])[-1]
+
+
 def write_versioned(spark: SparkSession, frames: Mapping[str, DataFrame], root: str,
-                    partition_by: Mapping[str, Sequence[str]] | None = None) -> str:
-    """Write every frame into a new version folder, then commit it; returns the version."""
+                    partition_by: Mapping[str, Sequence[str]] | None = None, keep: Sequence[str] = (),
+                    upto: str | None = None) -> str:
+    """Write every frame into a new version folder, then commit it; returns the version.
+
+    The tables named by ``keep`` are taken over from the version before.
+    """
     version = new_version()
     for name, frame in frames.items():
-        writer = frame.write.format("parquet")
-        parts = (partition_by or {}).get(name)
-        if parts:
-            writer = writer.partitionBy(*parts)
-        writer.save(version_path(root, version, name))
-    commit = spark.createDataFrame(
-        [(version, dt.datetime.now(dt.timezone.utc).isoformat(), sorted(frames))],
-        "version string, committed_at string, tables array<string>")
-    commit.coalesce(1).write.mode("append").json(_commit_log(root))
+        write_table(frame, root, version, name, (partition_by or {}).get(name, ()))
+    before = committed(spark, root)["tables"] if keep else {}
+    commit(spark, root, version, {name: before[name] for name in keep} | dict.fromkeys(frames, version), upto)
     return version
 
 
 def latest_version(spark: SparkSession, root: str) -> str | None:
-    """The newest committed version of a store (a one-row read of its commit log)."""
-    log = spark.read.schema("version string, committed_at string, tables array<string>").json(_commit_log(root))
-    row = log.agg(F.max("version").alias("v")).first()
-    return row["v"] if row else None
+    """The name of the newest committed version of a store, or None."""
+    newest = committed(spark, root)
+    return newest and newest["version"]
 
 
 def read_versioned(spark: SparkSession, root: str, table: str, version: str | None = None) -> DataFrame:
     """One table of a committed version (the newest by default)."""
-    version = version or latest_version(spark, root)
     if version is None:
-        raise FileNotFoundError(f"no committed snapshot under {root}")
+        newest = committed(spark, root)
+        if newest is None:
+            raise FileNotFoundError(f"nothing was stored under {root}")
+        version = newest["tables"][table]
     return spark.read.parquet(version_path(root, version, table))
 
 

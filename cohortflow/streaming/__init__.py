@@ -11,8 +11,7 @@ Two output styles keep restarts exact:
 * append-only outputs use Spark's file sink, whose metadata log makes each
   micro-batch visible exactly once, whatever the sink folder holds from a
   stopped attempt;
-* stateful results run in update mode and append each batch's changed rows,
-  tagged with the batch id, to a change log. A replayed batch appends the same
-  values again, and readers take the latest value per key, so replays leave the
-  result unchanged.
+* stateful results run in update mode and pass each batch's changed rows to a
+  stored table with one row per key. Values in it only grow and the largest
+  stays, so a replayed batch leaves the table unchanged.
 """

@@ -1,18 +1,21 @@
-"""Reading the event stream and the change logs written by streaming jobs."""
+"""Reading the event stream, and the tables that streaming jobs keep up to date."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from cohortflow.sources.snapshot import committed, read_versioned, write_versioned
 from cohortflow.sources.tables import RAW_EVENTS_COLUMNS, ddl
 
 # Name pattern of event files, or folders of part files, inside the watched folder.
 EVENT_FILES = "user_events*.parquet"
+FOLD_EVERY = 20
 
 
 def event_stream(spark: SparkSession, folder: str, file_pattern: str = EVENT_FILES,
@@ -37,18 +40,35 @@ def start(writer: DataStreamWriter, checkpoint: str, available_now: bool = True)
     return writer.start()
 
 
-def append_changes(path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function appending each batch, tagged with its id, to ``path``."""
+def _changes(path: str, period: int) -> str:
+    return f"{path}/changes/period={period}"
+
+
+def keep_largest(path: str, schema: str, keys: Sequence[str], fold_every: int = FOLD_EVERY) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that keeps a stored table at ``path``: one row per key, the largest value of each column.
+
+    A batch only adds its own rows. Every ``fold_every`` batches these are folded
+    into the table, so neither a batch nor a reader goes through all earlier
+    batches. A replayed batch changes nothing, as values only grow.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(path)
+        batch.write.mode("append").parquet(_changes(path, batch_id // fold_every))
+        if (batch_id + 1) % fold_every == 0:
+            rows = read_largest(batch.sparkSession, path, schema, keys)
+            write_versioned(batch.sparkSession, {"rows": rows}, path, upto=str(batch_id // fold_every))
     return write
 
 
-def read_changes(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A change log, or an empty frame of ``schema`` (plus ``batch_id``) before the first batch."""
+def read_largest(spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> DataFrame:
+    """The table kept by ``keep_largest``; empty before the first batch."""
+    base = committed(spark, path)
+    parts = [spark.createDataFrame([], schema)]
+    if base:
+        parts.append(read_versioned(spark, path, "rows"))
     try:
-        return spark.read.parquet(path)
+        parts.append(spark.read.schema(schema).parquet(_changes(path, int(base["upto"]) + 1 if base else 0)))
     except AnalysisException as error:
-        if "PATH_NOT_FOUND" not in str(error) and "Path does not exist" not in str(error):
+        if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], f"{schema}, batch_id bigint")
+    rows = reduce(DataFrame.unionByName, parts)
+    return rows.groupBy(*keys).agg(*[F.max(c).alias(c) for c in rows.columns if c not in keys])

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import shutil
 import tempfile
 
 from pyspark.sql import functions as F
 
 from cohortflow import jobs
+from cohortflow.session import store_path
 from cohortflow.sources import snapshot, tables
 from conftest import data_dir
 from helpers import assert_same_rows
@@ -74,3 +76,40 @@ def test_stored_quarantine_is_replaced_as_a_whole(spark):
     expected = jobs.quarantine_events(spark, data_dir("sf0.001")).collect()
     assert_same_rows(second.collect(), expected)
     assert first.inputFiles() != second.inputFiles()
+
+
+def test_jobs_leave_each_others_stored_rows_alone(spark):
+    folder = tempfile.mkdtemp(prefix="cohortflow-raw-")
+    shutil.copytree(data_dir("sf0.001"), folder, dirs_exist_ok=True, copy_function=shutil.copyfile)
+    store = lambda name: store_path(spark, name, folder)
+    recovered = jobs.recover_quarantined_events(spark, folder).collect()
+    expected = {
+        "clean": lambda: snapshot.read_clean_events(spark, store("funnel_events")),
+        "quarantine": lambda: snapshot.read_quarantined_events(spark, store("funnel_events")),
+        "snapshot": lambda: snapshot.read_versioned(spark, store("clean_snapshot"), "events"),
+        "rejected": lambda: snapshot.read_versioned(spark, store("rejected_rows"), "users"),
+        "raw": lambda: snapshot.read_versioned(spark, store("raw_snapshot"), "events"),
+    }
+    jobs.write_snapshot(spark, folder)
+    jobs.ingest_snapshot(spark, folder)
+    before = {name: read().collect() for name, read in expected.items()}
+    for job in (jobs.recover_quarantined_events, jobs.ingest_snapshot, jobs.write_snapshot, jobs.recover_quarantined_events):
+        job(spark, folder)
+        for name, read in expected.items():
+            assert_same_rows(read().collect(), before[name])
+    assert len(recovered) > 0 and len(before["raw"]) == tables.read_events(spark, folder).count()
+
+
+def test_recovered_events_move_once(spark):
+    folder, root = data_dir("sf0.001"), fresh_root()
+    quarantined = jobs.store_quarantine(spark, folder, root).collect()
+    clean = snapshot.read_clean_events(spark, root).collect()
+    first = jobs.recover_quarantined_events(spark, folder, root).collect()
+    second = jobs.recover_quarantined_events(spark, folder, root).collect()
+    assert_same_rows(first, second)
+    assert len(snapshot.commits(spark, root)) == 2
+    moved = [tuple(r)[:4] for r in first]
+    assert_same_rows(snapshot.read_clean_events(spark, root).collect(), [tuple(r) for r in clean] + moved)
+    left = [tuple(r) for r in snapshot.read_quarantined_events(spark, root).collect()]
+    gone = [(r.event_id, r.user_id, r.original_name, r.event_date, "unknown_step") for r in first]
+    assert_same_rows(left + gone, quarantined)

@@ -87,11 +87,21 @@ def test_replayed_batch_leaves_step_dates_unchanged(spark, arrival):
     batch = (funnel.step_events(raw).groupBy("user_id")
              .agg(F.max(F.when(F.col("event_name") == "activated", F.col("event_date"))).alias("activated_date"),
                   F.max(F.when(F.col("event_name") == "subscribed", F.col("event_date"))).alias("subscribed_date")))
-    write = source.append_changes(f"{store}/changes")
-    write(batch, 0)
-    before = state.read_step_dates(spark, store, users).collect()
-    write(batch, 0)
-    assert_same_rows(state.read_step_dates(spark, store, users).collect(), before)
+    write = source.keep_largest(store, state.STEP_DATES_SCHEMA, ["user_id"], fold_every=2)
+    expected = funnel.user_step_dates(users, raw.drop("received_at")).collect()
+    for batch_id in (0, 0, 1, 1, 2):  # batches 0 and 1 are replayed, the second after it was folded
+        write(batch, batch_id)
+        assert_same_rows(state.read_step_dates(spark, store, users).collect(), expected)
+
+
+def test_batches_are_folded_into_one_row_per_key(spark):
+    store = tempfile.mkdtemp(prefix="cohortflow-store-")
+    write = source.keep_largest(store, "k string, n bigint", ["k"], fold_every=3)
+    for batch_id in range(7):
+        write(spark.createDataFrame([("a", batch_id), (None, 9 - batch_id)], "k string, n bigint"), batch_id)
+    folded = snapshot.committed(spark, store)
+    assert folded["upto"] == "1" and snapshot.read_versioned(spark, store, "rows").count() == 2
+    assert_same_rows(source.read_largest(spark, store, "k string, n bigint", ["k"]).collect(), [("a", 6), (None, 9)])
 
 
 def test_funnel_by_channel_stream(spark, arrival):
@@ -101,8 +111,20 @@ def test_funnel_by_channel_stream(spark, arrival):
     expected = funnel.funnel_by_channel(funnel.user_step_dates(users, raw.drop("received_at")))
     assert [tuple(r) for r in state.read_funnel_by_channel(spark, f"{work}/out", users).collect()] == \
         [tuple(r) for r in expected.collect()]
-    results = spark.read.parquet(f"{work}/out/results")
-    assert results.select("batch_id").distinct().count() >= 2
+    assert len(snapshot.commits(spark, f"{work}/out/results")) >= 2
+    assert_same_rows(snapshot.read_versioned(spark, f"{work}/out/results", "funnel").collect(), expected.collect())
+
+
+def test_registered_stream_goes_on_where_it_ended(spark, arrival):
+    raw, staging, files = arrival
+    folder = tempfile.mkdtemp(prefix="cohortflow-folder-")
+    shutil.copy(f"{data_dir('sf0.001')}/users.parquet", folder)
+    for parts in (range(0, 3), range(3, 4), range(0)):
+        deliver(staging, files, parts, folder)
+        got = jobs.streaming_daily_step_counts(spark, folder).collect()
+    expected = funnel.step_events(raw, funnel.STEPS).dropDuplicates().groupBy("event_date", "event_name").agg(
+        F.countDistinct("user_id"), F.count(F.lit(1)))
+    assert_same_rows(got, expected.collect())
 
 
 def test_daily_step_counts_stream(spark, arrival):
