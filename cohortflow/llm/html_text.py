@@ -50,20 +50,27 @@ COMMENTS = set("comment comments reply replies disqus".split())
 # Words that may stand beside the above in a name: "left-sidebar", but not "has-sidebar".
 PLACES = set("site page main primary secondary top bottom left right global mobile area bar box block container inner wrap wrapper "
              "section list item items links buttons icons posts widgets text".split())
+# Words that tell a part beside the text whatever else its name says ("post-comments", "ad-slot") ...
+TELLING = COMMENTS | set("sidebar ad ads advert advertisement adverts sponsored promo newsletter cookie cookies breadcrumb breadcrumbs pagination".split())
+# ... unless the name is about the state of a page: "has-sidebar", "comments-open".
+STATES = set("has with without no not is show hide tag category open closed on off enabled disabled".split())
+MOST_LEVELS = 500  # of nesting; elements further in belong to the container at that level
+MOST_PARTS = 20  # set aside within one another; those further in share the fate of the last
 LEAST_ASIDE_TEXT = 250  # characters outside links from which a part beside the text can be the text after all
 LEAST_BESIDE_COMMENTS = 0.1  # of a page's text; with less, the comments are its text
 
 
 def _aside_kind(tag: str, more: str, in_article: bool) -> str:
-    """Why an element stands beside the text: "always", "part", "comments", or "" if it does not."""
+    """Why an element stands beside the text: "always", "part", "comments", or "" if it does not, as for words in a line."""
     if tag in ASIDE_TAGS:
         return "" if tag == "header" and in_article else "part" if tag == "form" else "always"
-    if tag in ("html", "body", "main") or not more:
+    if tag in ("html", "body", "main") or not more or tag in INLINE and tag not in SPACING:
         return ""
     kind = ""
     for name in " ".join(a or b or c for a, b, c in NAMES.findall(more)).lower().split():
         words = set(re.findall("[a-z]+", name))
-        if not words.isdisjoint(ASIDE_NAMES) and words <= ASIDE_NAMES | PLACES:
+        telling = not words.isdisjoint(TELLING) and words.isdisjoint(STATES)
+        if telling or not words.isdisjoint(ASIDE_NAMES) and words <= ASIDE_NAMES | PLACES:
             if not words.isdisjoint(COMMENTS):
                 return "comments"
             kind = "part"
@@ -118,7 +125,7 @@ def _without_asides(blocks: list[_Block], comments: set[int], holders: dict[int,
 def read_blocks(page: str) -> list[tuple[str, str, int]]:
     """Text blocks in page order, without those set aside: path of the container, text, characters in links."""
     blocks, texts, links = [], [], 0
-    comments, holders, opened = set(), {}, 0
+    comments, holders, opened, still_open = set(), {}, 0, Counter()
     stack = [_Open("", "", False, frozenset(), False, 0)]
 
     def flush() -> None:
@@ -132,10 +139,13 @@ def read_blocks(page: str) -> list[tuple[str, str, int]]:
 
     def close(names: set[str], limits: set[str] = frozenset()) -> None:
         """End the innermost open element of these names, unless one of the limits is nearer."""
+        if not any(still_open[name] for name in names):
+            return
         for depth in range(len(stack) - 1, 0, -1):
             if stack[depth].tag in names:
                 if any(e.tag not in INLINE for e in stack[depth:]) or stack[-1].parts != stack[depth - 1].parts:
                     flush()
+                still_open.subtract(e.tag for e in stack[depth:])
                 del stack[depth:]
                 return
             if stack[depth].tag in limits:
@@ -167,12 +177,12 @@ def read_blocks(page: str) -> list[tuple[str, str, int]]:
             continue
         top = stack[-1]
         path = top.path
-        if tag not in INLINE and tag not in TEXT_BLOCKS:
+        if tag not in INLINE and tag not in TEXT_BLOCKS and len(stack) <= MOST_LEVELS:
             path = f"{path}/{_component(tag, more)}"
         opened += 1
         kind, parts, article = _aside_kind(tag, more, bool(top.article)), top.parts, top.article
-        aside = top.aside or kind == "always" or bool(kind) and tag in INLINE and tag not in SPACING
-        if kind and not aside:
+        aside = top.aside or kind == "always"
+        if kind and not aside and len(top.parts) < MOST_PARTS:
             flush()
             parts |= {opened}
             if kind == "comments":
@@ -180,6 +190,7 @@ def read_blocks(page: str) -> list[tuple[str, str, int]]:
         if tag in ("article", "main"):
             article = opened
             holders[article] = parts
+        still_open[tag] += 1
         stack.append(_Open(tag, path, aside, parts, top.link or tag == "a", article))
     flush()
     return _without_asides(blocks, comments, holders)

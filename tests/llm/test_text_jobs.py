@@ -371,3 +371,24 @@ def test_classifiers_without_both_labels_still_score(fit):
 def test_tokenizer_folder_comes_from_the_environment():
     assert tokenizer_file("x") == os.path.join(os.environ["TOKENIZER_DIR"], "x")
     assert tokenizer_file("x", "/there") == "/there/x"
+
+
+@pytest.mark.parametrize("name", ["comments", "post-comments", "user-comments", "article-comments", "comment-body", "comment-content", "blog-sidebar", "ad-slot"])
+@pytest.mark.parametrize("inside", [True, False])
+def test_parts_with_telling_names_are_left_out(spark, name, inside):
+    part, body = f'<div class="{name}"><p>Great read, thanks for it!</p></div>', "Made-up words of the article. " * 8
+    page = f"<body><div class='has-sidebar comments-open'><article><h1>Title</h1><p>{body}</p>{part if inside else ''}</article>{'' if inside else part}</div></body>"
+    pages = spark.createDataFrame([(1, "https://a.example.com/", page)], "page_id long, url string, html string")
+    assert html_text.extract_main_text(pages).first()["text"] == f"Title\n\n{body.strip()}"
+
+
+def test_words_in_a_line_stay():
+    page = '<article><p>The <span class="search">river</span> <b class="alert">rose</b> <a class="related" href="/">again</a>.</p></article>'
+    assert [text for _, text, _ in html_text.read_blocks(page)] == ["The river rose again."]
+
+
+def test_unclosed_tags_take_time_in_proportion():
+    for tag in ("<div>", "<div class=sidebar>", "<p><b>", "</p><section></i>"):
+        blocks = html_text.read_blocks(f"{tag}word " * 100_000)
+        assert sum(text.count("word") for _, text, _ in blocks) in (0, 100_000)
+        assert max((len(path) for path, _, _ in blocks), default=0) < 20_000
