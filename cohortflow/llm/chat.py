@@ -17,7 +17,7 @@ from cohortflow.operators.numbering import number_rows
 START, END = "<|im_start|>", "<|im_end|>"
 SYSTEM = "system"
 UNKNOWN = "unknown"
-SEGMENT_MESSAGES = 256
+SEGMENT_MESSAGES = 4096
 CONTEXT_MESSAGES = 64
 
 
