@@ -13,6 +13,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortflow.plans import (behaviour, billing, channels, checks, churn, forecast, funnel, propensity, reach, report, retention,
                               revenue, significance, value)
@@ -31,6 +32,8 @@ ALPHA = 0.05
 BASELINE = "Referral"
 LEARN_BEFORE = "2026-01-01"
 BACKTEST_FROM = "2025-12-31"
+CHURN_LEARNED_ON = ("2025-06-30", "2025-09-30", "2025-12-30")
+CHURN_SCORED_ON = ("2026-03-31", "2026-06-30")
 log = logging.getLogger(__name__)
 
 
@@ -183,7 +186,8 @@ def subscribe_propensity(spark: SparkSession, base_dir: str) -> DataFrame:
     checkpoint_dir(spark)
     activity = propensity.early_activity(tables.read_users(spark, base_dir), tables.read_events(spark, base_dir), AS_OF).checkpoint()
     scored = propensity.subscribe_propensity(activity, LEARN_BEFORE)
-    log.info("held-out pairs ranked rightly: %.3f", propensity.ranking_quality(scored, LEARN_BEFORE))
+    held_out = scored.where(F.col("signup_date") >= F.lit(LEARN_BEFORE).cast("date"))
+    log.warning("later subscribers ranked above others in %.3f of held-out pairs", propensity.ranking_quality(held_out, "subscribed_later"))
     return scored.select("user_id", "score", "subscribed_later")
 
 
@@ -249,6 +253,16 @@ def survival_curve(spark: SparkSession, base_dir: str) -> DataFrame:
     return churn.survival_curve(tables.read_subscriptions(spark, base_dir), AS_OF, ALPHA)
 
 
+def churn_risk(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Probability that an active subscription ends in the next 13 weeks; logs how well known outcomes are ranked."""
+    checkpoint_dir(spark)
+    signals = propensity.churn_signals(tables.read_subscriptions(spark, base_dir), tables.read_events(spark, base_dir),
+                                       [*CHURN_LEARNED_ON, *CHURN_SCORED_ON], AS_OF).checkpoint()
+    scored = propensity.churn_risk(signals, CHURN_SCORED_ON[0]).where(F.col("scored_on").isin(*[F.lit(d).cast("date") for d in CHURN_SCORED_ON]))
+    log.warning("churned subscriptions ranked above others in %.3f of held-out pairs", propensity.ranking_quality(scored, "churned_later"))
+    return scored.select("scored_on", "subscription_id", "score", "churned_later")
+
+
 # Revenue movements ------------------------------------------------------------------
 
 def subscription_movements(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from cohortflow import jobs
 from cohortflow.plans import churn, funnel, propensity, value
@@ -52,12 +53,14 @@ def test_recovered_events_are_stored_once(spark, tmp_path):
         (1, 1, "activated", day(1), None), (2, 1, " Activated\n", day(2), None), (3, 1, "SUBSCRIBED", day(3), None),
         (3, 1, "SUBSCRIBED", day(3), None), (4, 1, "login", day(3), None), (5, 9, "SIGNUP", day(3), None)], EVENTS)
     for _ in range(2):
-        got = snapshot.recover_quarantined_events(spark, events, users, str(tmp_path), "2024-07-01", "2026-06-30")
+        if snapshot.committed(spark, str(tmp_path)) is None:
+            snapshot.store_classified_events(spark, events, users, str(tmp_path), "2024-07-01", "2026-06-30")
+        got = snapshot.recover_quarantined_events(spark, users, str(tmp_path), "2024-07-01", "2026-06-30")
         assert sorted((r.event_id, r.event_name, r.original_name, r.new_step) for r in got.collect()) == [
             (2, "activated", " Activated\n", False), (3, "subscribed", "SUBSCRIBED", True)]
-        stored = {name: sorted(r.event_id for r in snapshot.read_versioned(spark, str(tmp_path), name).collect())
-                  for name in ("events", "quarantine")}
-        assert stored == {"events": [1, 2, 3], "quarantine": [4, 5]}
+        stored = [sorted(r.event_id for r in read(spark, str(tmp_path)).collect())
+                  for read in (snapshot.read_clean_events, snapshot.read_quarantined_events)]
+        assert stored == [[1, 2, 3], [4, 5]]
 
 
 def test_propensity_ranks_held_out_users(spark):
@@ -66,7 +69,7 @@ def test_propensity_ranks_held_out_users(spark):
     activity = propensity.early_activity(*(read(spark, data_dir("sf0.01")) for read in (jobs.tables.read_users, jobs.tables.read_events)),
                                          jobs.AS_OF)
     scored = propensity.subscribe_propensity(activity, jobs.LEARN_BEFORE)
-    assert propensity.ranking_quality(scored, jobs.LEARN_BEFORE) > 0.8
+    assert propensity.ranking_quality(scored.where(F.col("signup_date") >= F.lit(jobs.LEARN_BEFORE).cast("date")), "subscribed_later") > 0.8
     held_out = scored.where("signup_date >= '2026-01-01' AND subscribed_later IS NOT NULL")
     mean, share = held_out.selectExpr("avg(score)", "avg(int(subscribed_later))").first()
     assert abs(mean / share - 1) < 0.25

@@ -7,7 +7,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from cohortflow.plans import behaviour, billing, channels, churn, forecast, reach, significance
+from cohortflow import jobs
+from cohortflow.plans import behaviour, billing, channels, churn, forecast, propensity, reach, significance
+from conftest import data_dir
 from helpers import assert_same_rows
 
 DAY0 = dt.date(2025, 1, 1)
@@ -116,3 +118,26 @@ def test_forecast_of_steady_churn(spark):
     assert got[0].forecast_revenue == pytest.approx(got[0].actual_revenue, rel=0.15)
     assert got[0].ltv_to_date < got[0].projected_ltv <= got[0].ltv_to_date + 12 * 30.0
     assert forecast.projected_ltv(subs.limit(0), "2025-06-30", "2025-01-01").count() == 0
+
+
+def test_churn_scores_rank_and_match_the_share_that_left(spark):
+    scored = jobs.churn_risk(spark, data_dir("sf0.1")).checkpoint()
+    known = scored.where(F.col("scored_on") == F.lit(jobs.CHURN_SCORED_ON[0]).cast("date"))
+    assert propensity.ranking_quality(known, "churned_later") > 0.58
+    mean, share = known.select(F.avg("score"), F.avg(F.col("churned_later").cast("int"))).first()
+    assert mean == pytest.approx(share, rel=0.25)
+    latest = scored.where(F.col("scored_on") == F.lit(jobs.CHURN_SCORED_ON[1]).cast("date"))
+    assert latest.where("churned_later IS NOT NULL OR score IS NULL").count() == 0 and latest.count() > 0
+
+
+def test_later_events_and_churns_change_no_score(spark):
+    subs = subscriptions(spark, *[(user, "AB"[user % 2], user, 5.0, 200 + user if user % 3 == 0 else None) for user in range(120)])
+    happened = events(spark, *[(user, "login", user + 50) for user in range(120)])
+    later = happened.unionByName(events(spark, *[(user, "login", 290) for user in range(60)]))
+    days = [day(n).isoformat() for n in (180, 280)]
+    scores = []
+    for seen, table in ((happened, subs), (later, subs.withColumn("churn_date", F.when(F.col("churn_date") <= day(280), F.col("churn_date"))))):
+        signals = propensity.churn_signals(table, seen, days, day(400).isoformat())
+        scores.append(sorted((r.scored_on, r.subscription_id, round(r.score, 9)) for r in propensity.churn_risk(signals, days[1]).collect()
+                             if r.scored_on == day(280)))
+    assert scores[0] == scores[1] and len(scores[0]) > 0
