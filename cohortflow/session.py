@@ -6,6 +6,7 @@ import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 # Settings every job relies on: adaptive execution re-plans joins and splits
 # skewed partitions at runtime, dates are compared in UTC, and the web UI is off.
@@ -37,19 +38,26 @@ def checkpoint_dir(spark: SparkSession) -> str:
     executor can reach, so lineage cut there survives lost executors.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
-    if not configured:
+    if configured:
+        spark.sparkContext.setCheckpointDir(configured)
+        return configured.rstrip("/")
+    present = spark.sparkContext.getCheckpointDir()
+    if not present:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage "
             "(for example an object-store or HDFS folder) before running this job")
-    spark.sparkContext.setCheckpointDir(configured)
-    return configured.rstrip("/")
+    return present.rstrip("/")
 
 
-def store_path(spark: SparkSession, name: str, source: str) -> str:
-    """The default folder of a stored result: the same for every run over the input folder ``source``."""
-    place = hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:16]
+def store_path(spark: SparkSession, name: str, source: str, files: str = "user_events*.parquet") -> str:
+    """The default folder of a stored result: the same for every run over the input folder ``source``.
+
+    It stays the same as ``files`` are added, but not when they are all replaced, so
+    results of other data at the same place are never continued.
+    """
+    listed = spark.read.format("binaryFile").load(f"{source.rstrip('/')}/{files}")  # only the listing is read
+    oldest = listed.agg(F.min("modificationTime").cast("string")).first()[0]
+    place = hashlib.sha256(f"{source.rstrip('/')} {oldest}".encode()).hexdigest()[:16]
     return f"{checkpoint_dir(spark)}/cohortflow/stores/{place}/{name}"
 
 

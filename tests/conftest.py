@@ -27,7 +27,7 @@ def spark():
                             conf={"spark.sql.shuffle.partitions": "8"})
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="cohortflow-ckpt-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cohortflow-ckpt-"))
     yield session
 
 

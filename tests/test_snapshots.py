@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import shutil
 import tempfile
 
@@ -113,3 +114,15 @@ def test_recovered_events_move_once(spark):
     left = [tuple(r) for r in snapshot.read_quarantined_events(spark, root).collect()]
     gone = [(r.event_id, r.user_id, r.original_name, r.event_date, "unknown_step") for r in first]
     assert_same_rows(left + gone, quarantined)
+
+
+def test_replaced_input_gets_new_stores(spark):
+    folder = tempfile.mkdtemp(prefix="cohortflow-raw-")
+    first = f"{folder}/user_events-1.parquet"
+    shutil.copyfile(f"{data_dir('sf0.001')}/user_events.parquet", first)
+    os.utime(first, (1_000_000, 1_000_000))
+    place = store_path(spark, "closed", folder)
+    shutil.copyfile(first, f"{folder}/user_events-2.parquet")
+    assert store_path(spark, "closed", f"{folder}/") == place
+    os.utime(first, (2_000_000, 2_000_000))
+    assert store_path(spark, "closed", folder) != place
