@@ -1,12 +1,14 @@
 """Near-duplicate documents by SimHash, compared exactly in tiles.
 
-Fingerprints differing in few bits also have nearly equal population counts in
-each quarter. Distinct fingerprints are therefore tiled by those four counts,
-large tiles are cut into pieces, and only tile pairs whose counts differ by no
-more than the radius are compared, with numpy's exclusive-or and bit counts.
-No pair within the radius is missed. Each tile pair reports a spanning star per
-linked group instead of all its pairs, so a group of many near copies adds rows
-in proportion to its size.
+Cut into one block more than the radius has bits, two fingerprints within the
+radius agree in at least one block. Distinct fingerprints are therefore grouped
+by each of their blocks, and a group is a tile whose members are compared with
+numpy's exclusive-or and bit counts. A crowded group is tiled further by the
+population counts of the four quarters of its fingerprints; large tiles are cut
+into pieces, and tile pairs whose counts differ by more than the radius are
+skipped. No pair within the radius is missed. Each comparison reports a spanning
+star per linked group instead of all its pairs, so a group of many near copies
+adds rows in proportion to its size.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortflow.llm.storage import saved
@@ -81,6 +83,13 @@ def _stars(a: np.ndarray, b: np.ndarray, radius: int) -> tuple[np.ndarray, np.nd
     return nodes[linked], nodes[label[linked]]
 
 
+def _block_masks(blocks: int) -> list[int]:
+    """Masks, as signed longs, that cut 64 bits into ``blocks`` runs of nearly equal width."""
+    edges = [64 * i // blocks for i in range(blocks + 1)]
+    masks = [(1 << high) - (1 << low) for low, high in zip(edges, edges[1:])]
+    return [m - (1 << 64) if m >> 63 else m for m in masks]
+
+
 def linked_fingerprints(prints: DataFrame, radius: int = MAX_BITS, tile_rows: int = TILE_ROWS) -> DataFrame:
     """Links ``(node, other)`` that join all distinct ``print`` values within ``radius`` bits."""
     width = 64 // QUARTERS
@@ -88,17 +97,25 @@ def linked_fingerprints(prints: DataFrame, radius: int = MAX_BITS, tile_rows: in
     counts = [F.bit_count(F.shiftrightunsigned("print", i * width).bitwiseAND(F.lit((1 << width) - 1)))
               for i in range(QUARTERS)]
     key = sum((c.cast("long") + radius) * step**i for i, c in enumerate(counts))
-    keyed = prints.select("print", key.alias("key"))
-    pieces = keyed.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / tile_rows).alias("pieces"))
-    tiles = saved(keyed.join(pieces, "key")
-                  .groupBy("key", F.pmod(F.xxhash64("print"), F.col("pieces")).alias("piece"))
+    blocks = F.array(*[F.col("print").bitwiseAND(F.lit(mask).cast("long")) for mask in _block_masks(radius + 1)])
+    keyed = prints.select("print", key.alias("key"), F.posexplode(blocks).alias("block", "value"))
+    group = ["block", "value"]
+    sizes = (keyed.groupBy(*group, "key").agg(F.count(F.lit(1)).alias("rows"))
+             .withColumn("group_rows", F.sum("rows").over(Window.partitionBy(*group)))  # one row per key of a group
+             .where("group_rows > 1"))
+    crowded = F.col("group_rows") > tile_rows
+    tiles = saved(keyed.join(sizes, [*group, "key"])
+                  .withColumn("pieces", F.when(crowded, F.ceil(F.col("rows") / tile_rows)).otherwise(1))
+                  .groupBy(*group, F.when(crowded, F.col("key")).alias("key"), F.pmod(F.xxhash64("print"), F.col("pieces")).alias("piece"))
                   .agg(F.collect_list("print").alias("prints")), "simhash_tiles")
     moves = [sum(d * step**i for i, d in enumerate(move))
              for move in product(range(-radius, radius + 1), repeat=QUARTERS) if sum(map(abs, move)) <= radius]
     near = F.explode(F.array(*[F.lit(m).cast("long") for m in moves if m >= 0]))  # each pair from one side
-    left = (tiles.select("key", F.col("piece").alias("left_piece"), F.col("prints").alias("left_prints"), near.alias("move"))
+    left = (tiles.where("key IS NOT NULL")
+            .select(*group, "key", F.col("piece").alias("left_piece"), F.col("prints").alias("left_prints"), near.alias("move"))
             .withColumn("key", F.col("key") + F.col("move")))
-    pairs = left.join(tiles, "key").where("move > 0 OR left_piece <= piece").select("left_prints", "prints")
+    pairs = (left.join(tiles, [*group, "key"]).where("move > 0 OR left_piece <= piece").select("left_prints", "prints")
+             .unionByName(tiles.where("key IS NULL").select(F.col("prints").alias("left_prints"), "prints")))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -158,7 +175,7 @@ def keep_one_per_group(documents: DataFrame) -> DataFrame:
 
     Among different texts of one id the smallest hash decides. NULL ids come last,
     so such a row stays only if its group has no other id. Of rows that repeat both
-    id and text, any one stays.
+    id and text, any one stays. Further columns may have any name.
     """
     text_hash = F.xxhash64("text")
     keys = saved(documents.select(F.col("doc_id").alias("key_id"), text_hash.alias("key_hash"), fingerprint_column(F.col("text")).alias("print"))
@@ -171,10 +188,10 @@ def keep_one_per_group(documents: DataFrame) -> DataFrame:
     stays = F.col("chosen_hash").isNotNull()
     special = saved(keys.join(chosen, F.col("key_id").eqNullSafe(F.col("chosen_id")) & (F.col("key_hash") == F.col("chosen_hash")), "left")
                     .where(~stays | (F.col("times") > 1)).select("key_id", "key_hash", stays.alias("stays")), "simhash_extra")
-    same = F.col("doc_id").eqNullSafe(F.col("key_id")) & (text_hash == F.col("key_hash"))
-    kept = documents.join(special, same, "left_anti")
+    same = F.col("documents.doc_id").eqNullSafe(F.col("special.key_id")) & (F.xxhash64("documents.text") == F.col("special.key_hash"))
+    kept = documents.alias("documents").join(special.alias("special"), same, "left_anti")
     repeated = special.where("stays")
     if not repeated.isEmpty():
-        once = documents.join(repeated, same, "left_semi").withColumn("key_hash", text_hash).dropDuplicates(["doc_id", "key_hash"])
-        kept = kept.unionByName(once.drop("key_hash"))
+        once = documents.alias("documents").join(repeated.alias("special"), same, "left_semi").dropDuplicates(["doc_id", "text"])
+        kept = kept.unionByName(once)
     return kept.select(documents.columns)
