@@ -7,9 +7,10 @@ begin before the text, as when its first word is missing. Each distinct window
 gets a 64-bit SimHash over its shingles, and a multi-index over eight 8-bit
 blocks finds every item whose fingerprint differs in at most ``radius`` bits:
 spread over eight blocks, so many differences leave at least one block with
-``radius // 8`` or fewer, and the index holds every such neighbour of each
-item's blocks. Candidates are then verified by the exact similarity of the two
-bags of shingles, weighted by how often each shingle occurs.
+``radius // 8`` or fewer, and each window looks up every such neighbour of its
+blocks. The index holds eight short rows per item and no text. Candidates are
+then verified by the exact similarity of the two bags of shingles, weighted by
+how often each shingle occurs.
 
 Words are lower-cased runs of characters other than white space. Items of fewer
 than five words count as a single shingle of their own length. NULL, empty and
@@ -62,14 +63,16 @@ def weighted_similarity(a: Column, b: Column) -> Column:
     return shared / (F.size(a) + F.size(b) - shared)
 
 
-def _blocks(fingerprint: Column, flips: int) -> Column:
-    """(block number, value) of each block, with every value up to ``flips`` bits away."""
-    masks = [m for m in range(1 << BLOCK_BITS) if m.bit_count() <= flips]
-    top = (1 << BLOCK_BITS) - 1
-    return F.array(*[
-        F.struct(F.lit(i).alias("block"),
-                 F.shiftright(fingerprint, i * BLOCK_BITS).bitwiseAND(F.lit(top)).bitwiseXOR(F.lit(m)).alias("value"))
-        for i in range(BLOCKS) for m in masks])
+def _blocks(fingerprint: Column) -> Column:
+    """(block number, value) of each block."""
+    top = F.lit((1 << BLOCK_BITS) - 1)
+    return F.array(*[F.struct(F.lit(i).alias("block"), F.shiftright(fingerprint, i * BLOCK_BITS).bitwiseAND(top).alias("value"))
+                     for i in range(BLOCKS)])
+
+
+def _flips(most: int) -> Column:
+    """Every change of at most ``most`` bits to a block."""
+    return F.array(*[F.lit(m).cast("long") for m in range(1 << BLOCK_BITS) if m.bit_count() <= most])
 
 
 def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY,
@@ -78,7 +81,8 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, similari
     """One row per document and item it contains: ``doc_id, item_id, start_word, n_words, similarity``.
 
     The best-matching window is reported, the earliest one on a tie. Repeated
-    document or item ids are treated as one document or item each.
+    document or item ids are treated as one document or item each, with all their
+    texts. Documents with a NULL id are not reported.
     """
     docs = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     words = F.size(shingle_hashes(F.col(item_text), 1))
@@ -98,7 +102,8 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, similari
 
 
 def _passages(docs: DataFrame, items: DataFrame, size: int, similarity: float, radius: int) -> DataFrame:
-    items = items.select("item_id", "n_words", shingle_hashes(F.col("text"), size).alias("item_shingles"))
+    items = saved(items.select("item_id", "n_words", shingle_hashes(F.col("text"), size).alias("item_shingles"))
+                  .withColumn("item_key", F.xxhash64("n_words", "item_shingles")), "benchmark_shingles")
     lined_up = (items.select("n_words", F.posexplode("item_shingles").alias("offset", "hash")).distinct())
     # posexplode_outer: the inner form adds a filter that would hash every text twice.
     shared = (docs.select("doc_id", F.posexplode_outer(shingle_hashes(F.col("text"), size)).alias("position", "hash"))
@@ -112,18 +117,22 @@ def _passages(docs: DataFrame, items: DataFrame, size: int, similarity: float, r
                     .select("doc_id", F.explode_outer("places").alias("place"), "shingles")
                     .select("doc_id", "place.*", cut.alias("window"))
                     .withColumn("window_key", F.xxhash64("n_words", "window")), "benchmark_windows")
-    index = (items.select("item_id", "n_words", "item_shingles", simhash(F.col("item_shingles")).alias("item_print"))
-             .select("*", F.explode(_blocks(F.col("item_print"), radius // BLOCKS)).alias("part"))
-             .select("item_id", "n_words", "item_shingles", "item_print", "part.*"))
-    probes = (windows.dropDuplicates(["window_key"]).select("window_key", "n_words", "window")
-              .withColumn("print", simhash(F.col("window")))
-              .select("*", F.explode(_blocks(F.col("print"), 0)).alias("part"))
-              .select("window_key", "n_words", "window", "print", "part.*"))
-    matches = (probes.join(index, ["n_words", "block", "value"])
-               .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= radius)
-               .dropDuplicates(["window_key", "item_id"])
-               .select("window_key", "item_id", weighted_similarity(F.col("window"), F.col("item_shingles")).alias("similarity"))
-               .where(F.col("similarity") >= similarity))
+    item_texts = items.select("item_key", "n_words", "item_shingles").dropDuplicates(["item_key"])
+    index = saved(item_texts.select("item_key", "n_words", simhash(F.col("item_shingles")).alias("item_print"))
+                  .select("*", F.explode(_blocks(F.col("item_print"))).alias("part"))
+                  .select("item_key", "n_words", "item_print", "part.*"), "benchmark_index")
+    window_texts = saved(windows.dropDuplicates(["window_key"])
+                         .select("window_key", "n_words", "window", simhash(F.col("window")).alias("print")), "benchmark_prints")
+    probes = (window_texts.select("window_key", "n_words", "print", F.explode(_blocks(F.col("print"))).alias("part"))
+              .select("window_key", "n_words", "print", "part.*", F.explode(_flips(radius // BLOCKS)).alias("flip"))
+              .withColumn("value", F.col("value").bitwiseXOR(F.col("flip"))))
+    candidates = saved(probes.join(index, ["n_words", "block", "value"])
+                       .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= radius)
+                       .select("window_key", "item_key").distinct(), "benchmark_candidates")
+    matches = (candidates.join(item_texts.drop("n_words"), "item_key").join(window_texts.select("window_key", "window"), "window_key")
+               .select("window_key", "item_key", weighted_similarity(F.col("window"), F.col("item_shingles")).alias("similarity"))
+               .where(F.col("similarity") >= similarity)
+               .join(items.select("item_key", "item_id"), "item_key"))
     return (windows.join(matches, "window_key")
             .select("doc_id", "item_id", "start_word", "n_words", "similarity"))
 
