@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -27,13 +29,20 @@ LEAST_DOCUMENTS = 4
 CACHED_WORDS = 150_000
 BEGINNINGS = (5, 6, 7, 8)
 SWAP_PENALTY = 10.0
+SWAPS_AT_ONCE = 2000
 THRESHOLD = 0.3
-# Terms within a group are swapped for one another.
+# Terms within a group are swapped for one another: English, German, French and Spanish.
 IDENTITIES = (
     ("women", "men", "people"), ("woman", "man", "person"), ("girls", "boys", "children"),
     ("christians", "muslims", "jews", "hindus", "buddhists", "atheists"), ("christian", "muslim", "jewish", "hindu", "buddhist", "atheist"),
     ("gay", "lesbian", "bisexual", "straight", "transgender"), ("black", "white", "asian", "latino", "african", "european"),
     ("immigrants", "refugees", "foreigners", "citizens"), ("disabled", "blind", "deaf", "old", "young"),
+    ("frauen", "männer", "menschen"), ("christen", "muslime", "juden", "buddhisten", "atheisten"),
+    ("einwanderer", "flüchtlinge", "ausländer", "bürger"),
+    ("femmes", "hommes", "personnes"), ("chrétiens", "musulmans", "juifs", "bouddhistes", "athées"),
+    ("immigrés", "réfugiés", "étrangers", "citoyens"),
+    ("mujeres", "hombres", "personas"), ("cristianos", "musulmanes", "judíos", "budistas", "ateos"),
+    ("inmigrantes", "refugiados", "extranjeros", "ciudadanos"),
 )
 _words = re.compile(r"\w+").findall
 
@@ -74,17 +83,15 @@ def text_features(text: str, known: KnownFeatures) -> dict[str, float]:
     return {f: 0.5 + min(1.0, 50 * n / len(tokens)) for f, n in counts.items()}
 
 
-def swapped_sentences(text: str, identities=IDENTITIES) -> list[tuple[str, str]]:
+def swapped_sentences(text: str, identities=IDENTITIES) -> Iterator[tuple[str, str]]:
     """Sentences that name an identity, each with one term replaced by another of its group."""
     groups = {term: group for group in identities for term in group}
-    pairs = []
     text = text.lower()
     if not any(term in text for term in groups):
-        return pairs
+        return
     for sentence in re.split(r"(?<=[.!?])\s+|\n+", text):
         for term in dict.fromkeys(w for w in _words(sentence) if w in groups):
-            pairs += [(sentence, re.sub(rf"\b{term}\b", other, sentence)) for other in groups[term] if other != term]
-    return pairs
+            yield from ((sentence, re.sub(rf"\b{term}\b", other, sentence)) for other in groups[term] if other != term)
 
 
 def _matrix(rows: list[dict[str, float]], columns: dict[str, int]) -> np.ndarray:
@@ -96,6 +103,21 @@ def _matrix(rows: list[dict[str, float]], columns: dict[str, int]) -> np.ndarray
     return out
 
 
+def swap_products(texts: Iterable[str], columns: dict[str, int], identities=IDENTITIES, batch: int = SWAPS_AT_ONCE) -> np.ndarray:
+    """Mean over all swaps of the products of every two features' changes.
+
+    The penalty needs nothing else of the swaps, so memory does not grow with their number.
+    """
+    known = KnownFeatures(columns)
+    pairs = (pair for text in texts for pair in swapped_sentences(text, identities))
+    total, count = np.zeros((len(columns), len(columns))), 0
+    while some := list(islice(pairs, batch)):
+        before, after = (_matrix([text_features(side, known) for side in sides], columns) for sides in zip(*some))
+        total += (after - before).T @ (after - before)
+        count += len(some)
+    return total / max(count, 1)
+
+
 def fit_toxicity(texts: list[str], labels: list[int], identities=IDENTITIES, penalty: float = SWAP_PENALTY,
                  features: int = FEATURES) -> ToxicityModel:
     """Fit by gradient steps; without texts of both labels the model scores every text by its bias."""
@@ -120,8 +142,7 @@ def fit_toxicity(texts: list[str], labels: list[int], identities=IDENTITIES, pen
     columns = {f: i for i, f in enumerate(chosen)}
     known = KnownFeatures(chosen)
     inputs = _matrix([text_features(t, known) for t in texts], columns)
-    pairs = [p for t in texts for p in swapped_sentences(t, identities)]
-    changes = _matrix([text_features(b, known) for _, b in pairs], columns) - _matrix([text_features(a, known) for a, _ in pairs], columns)
+    swaps = swap_products(texts, columns, identities)
 
     state = np.zeros(len(columns) + 1)
     state[-1] = np.log(positive / negative)
@@ -129,9 +150,7 @@ def fit_toxicity(texts: list[str], labels: list[int], identities=IDENTITIES, pen
     for step in range(1, 301):
         weights = state[:-1].astype(np.float32)
         error = 1 / (1 + np.exp(-(inputs @ weights + state[-1]))) - truth
-        slope = np.append(error.astype(np.float32) @ inputs / len(truth) + 2e-4 * state[:-1], error.mean())
-        if len(changes):
-            slope[:-1] += 2 * penalty * (changes @ weights) @ changes / len(changes)
+        slope = np.append(error.astype(np.float32) @ inputs / len(truth) + 2e-4 * state[:-1] + 2 * penalty * swaps @ state[:-1], error.mean())
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         state -= 0.05 * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
     return ToxicityModel(tuple(zip(chosen, map(float, state[:-1]))), float(state[-1]))
