@@ -2,7 +2,8 @@
 
 Documents are ordered by a hash of their text, so equal texts lie together. A
 sample drawn by size gives the quantiles that cut this order into ranges; ranges
-that turn out overfull, say by one very common text, are subdivided by document.
+that turn out overfull, say by one very common text, or that hold more rows than
+one task should sort, are subdivided by document.
 Running sizes within the ranges, on top of the exact sizes of all ranges before,
 place every document on a scale of bytes that is cut into equal shards. Shard
 sizes then differ by about one document. Only DataFrame expressions are used, and
@@ -19,6 +20,7 @@ from cohortflow.llm.storage import saved
 SHARDS = 24
 RANGES_PER_SHARD = 16
 SAMPLES_PER_RANGE = 64
+PIECE_ROWS = 500_000
 ROW_BYTES = 8
 
 
@@ -31,7 +33,8 @@ def _range_number(key: Column, splitters: list[int]) -> Column:
     return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(bounds, at + step - 1) <= key, at + step).otherwise(at))
 
 
-def assign_shards(documents: DataFrame, shards: int = SHARDS, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def assign_shards(documents: DataFrame, shards: int = SHARDS, doc_id: str = "doc_id", text: str = "text",
+                  piece_rows: int = PIECE_ROWS) -> DataFrame:
     """``doc_id, size, text_crc32, shard, slot`` for every row.
 
     ``size`` is the text's UTF-8 bytes (none for NULL) plus 8; ``slot`` numbers the
@@ -52,7 +55,7 @@ def assign_shards(documents: DataFrame, shards: int = SHARDS, doc_id: str = "doc
                  .agg(F.percentile_approx("key", quantiles, 100 * ranges)).first()[0])
     ranged = rows.withColumn("range", _range_number(F.col("key"), sorted(set(splitters or []))))
     share = F.greatest(F.sum("size") / max(total, 1), F.count(F.lit(1)) / max(count, 1)) * ranges
-    pieces = ranged.groupBy("range").agg(F.when(share > 2, F.ceil(share)).otherwise(1).alias("pieces"))
+    pieces = ranged.groupBy("range").agg(F.greatest(F.when(share > 2, F.ceil(share)).otherwise(1), F.ceil(F.count(F.lit(1)) / piece_rows)).alias("pieces"))
     cut = saved(ranged.join(F.broadcast(pieces), "range")  # one row per range
                 .withColumn("piece", F.pmod(F.xxhash64("doc_id", "key"), F.col("pieces"))).drop("pieces"), "shard_ranges")
     earlier = Window.orderBy("range", "piece").rowsBetween(Window.unboundedPreceding, -1)
