@@ -124,10 +124,21 @@ def test_one_row_stays_of_each_group_whatever_its_ids(spark):
     assert Counter(kept) == Counter([(1, one), (2, two), (None, three), (5, four)])
 
 
+def test_columns_named_like_work_columns_do_not_clash(spark):
+    names = ["key_id", "key_hash", "print", "special", "documents", "stays", "best", "places", "window_key", "label"]
+    text = prose(70, 60)
+    rows = [(i, t, *range(len(names))) for i, t in enumerate([text, text, None, prose(71, 60)])]
+    docs = spark.createDataFrame(rows + rows[:1], "doc_id long, text string, " + ", ".join(f"{n} long" for n in names))
+    assert sorted(r["doc_id"] for r in simhash.keep_one_per_group(docs).collect()) == [0, 2, 3]
+    assert simhash.keep_one_per_group(docs).columns == docs.columns
+    benchmark = spark.createDataFrame([(0, text)], "item_id long, text string")
+    assert sorted(r["doc_id"] for r in decontaminate.drop_contaminated(docs, benchmark).collect()) == [2, 3]
+
+
 def test_links_across_cut_tiles_are_found(spark):
     pick = random.Random(5)
-    values = {pick.getrandbits(64) for _ in range(150)}
-    values |= {v ^ 1 << pick.randrange(64) ^ 1 << pick.randrange(64) for v in list(values)[:80]}
+    values = {pick.getrandbits(64) for _ in range(150)} | {pick.getrandbits(40) for _ in range(150)}  # the latter crowd one group
+    values |= {v ^ 1 << pick.randrange(64) ^ 1 << pick.randrange(64) for v in sorted(values)[::3]}
     values = sorted(v - (v >> 63 << 64) for v in values)
     links = simhash.linked_fingerprints(spark.createDataFrame([(v,) for v in values], "print long"), tile_rows=2)
     root = {r["node"]: r["root"] for r in simhash.connected(links).collect()}
