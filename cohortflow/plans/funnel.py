@@ -176,16 +176,18 @@ def approx_funnel_by_channel(users: DataFrame, events: DataFrame, by: str = CHAN
                              rsd: float = 0.01) -> DataFrame:
     """Per-channel funnel with HyperLogLog++ estimates of activated and subscribed users.
 
-    Step rows are first reduced to distinct (user, step) pairs -- a partial
-    aggregation that collapses even a dominant account map-side -- then tagged
-    with the user's channel and folded into one mergeable sketch per channel and
-    step, so only sketches are shuffled after the join. Signups are exact.
+    Step rows are first reduced to the steps each user reached -- a partial
+    aggregation that collapses even a dominant account map-side, and whose
+    shuffle by user also serves the join to the user's channel -- then folded
+    into one mergeable sketch per channel and step, so only sketches are
+    shuffled after the join. Signups are exact.
     """
-    pairs = step_events(events).select("user_id", "event_name").dropDuplicates()
-    tagged = pairs.join(users.select("user_id", by), "user_id")
+    reached = step_events(events).groupBy("user_id").agg(
+        *[F.bool_or(event_is(step)).alias(f"_{step}") for step in ("activated", "subscribed")])
+    tagged = reached.join(users.select("user_id", by), "user_id")
     sketches = tagged.groupBy(by).agg(
-        F.approx_count_distinct(F.when(event_is("activated"), F.col("user_id")), rsd).alias("activated"),
-        F.approx_count_distinct(F.when(event_is("subscribed"), F.col("user_id")), rsd).alias("subscribed"))
+        *[F.approx_count_distinct(F.when(F.col(f"_{step}"), F.col("user_id")), rsd).alias(step)
+          for step in ("activated", "subscribed")])
     signups = users.groupBy(by).agg(F.count(F.lit(1)).alias("signups"))
     joined = join_on_null_safe_key(signups, sketches, by)
     return joined.select(

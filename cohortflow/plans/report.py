@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.plans import funnel, retention, significance, value
-from cohortflow.plans.channels import with_canonical_channel
+from cohortflow.plans.channels import canonical_channel_counts, with_canonical_channel
 from cohortflow.sources.tables import Tables
 
 CORE_REPORTS = ("funnel_overall", "funnel_by_channel", "time_to_convert", "cohort_retention", "ltv_to_cac")
@@ -60,8 +60,8 @@ def growth_review(data: Tables, as_of: str, baseline: str = "Referral", alpha: f
     """
     channel = F.col(funnel.CHANNEL)
     subscriptions = with_canonical_channel(data.subscriptions)
-    steps = funnel.user_step_dates(with_canonical_channel(data.users), data.events)
-    counts = funnel.funnel_by(steps, [funnel.CHANNEL])
+    steps = funnel.user_step_dates(data.users, data.events)
+    counts = canonical_channel_counts(data.users, data.events)
     volume = funnel.volume_vs_quality(counts)
     stages = funnel.funnel_stage_rates(steps)
     ci = significance.conversion_ci(counts, alpha=alpha)

@@ -273,8 +273,10 @@ def write_snapshot(spark: SparkSession, frames: Mapping[str, DataFrame], root: s
     return result
 
 
-def flag_key_conflicts(rows: DataFrame, key: str, flag: str = "_conflict") -> DataFrame:
-    """``rows`` plus ``flag``: true where another row has the same non-NULL ``key``.
+def flag_key_conflicts(rows: DataFrame, key: str, among: DataFrame | None = None, flag: str = "_conflict") -> DataFrame:
+    """``rows`` plus ``flag``: true where another row of ``among`` has the same non-NULL ``key``.
+
+    ``among`` holds ``rows`` and is the same table by default.
 
     Keys are counted with a partially aggregated ``groupBy`` (a dominant key
     collapses map-side), and only keys held more than once are joined back
@@ -282,7 +284,8 @@ def flag_key_conflicts(rows: DataFrame, key: str, flag: str = "_conflict") -> Da
     keyed on it, so they cannot pile up in one task.
     """
     present = rows.where(F.col(key).isNotNull())
-    shared = (present.groupBy(key).agg(F.count(F.lit(1)).alias("_holders"))
+    shared = ((present if among is None else among.where(F.col(key).isNotNull()))
+              .groupBy(key).agg(F.count(F.lit(1)).alias("_holders"))
               .where(F.col("_holders") > 1).select(key, F.lit(True).alias(flag)))
     flagged = join_to_keyed(present, shared, key, "left")
     missing = rows.where(F.col(key).isNull()).withColumn(flag, F.lit(None).cast("boolean"))
@@ -312,16 +315,15 @@ def ingest_snapshot(spark: SparkSession, raw_users: DataFrame, raw_events: DataF
     ])).drop("_conflict").checkpoint()
     kept_users = users.where(F.col("reason").isNull()).select("user_id")
 
-    events = flag_key_conflicts(known_user_flag(raw_events, kept_users).dropDuplicates(), "event_id")
-    events = events.withColumn("reason", _first_failure([
-        ("null_event_id", F.col("event_id").isNull()),
-        ("null_user_id", F.col("user_id").isNull()),
-        ("null_event_name", F.col("event_name").isNull()),
-        ("null_event_date", F.col("event_date").isNull()),
-        ("unknown_step", ~F.col("event_name").isin(*steps)),
+    # Most events already fail on a NULL or the step name; only the others need their user.
+    events = raw_events.dropDuplicates().withColumn("reason", F.coalesce(
+        _first_failure([("null_event_id", F.col("event_id").isNull())]), value_failure(steps))).checkpoint()
+    fit = known_user_flag(events.where(F.col("reason").isNull()).drop("reason"), kept_users)
+    fit = flag_key_conflicts(fit, "event_id", events).withColumn("reason", _first_failure([
         ("duplicate_key", F.col("_conflict")),
         ("unknown_user", ~F.col("_known_user")),
     ])).drop("_known_user", "_conflict").checkpoint()
+    events = events.where(F.col("reason").isNotNull()).unionByName(fit)
 
     subs = flag_key_conflicts(known_user_flag(raw_subscriptions, kept_users).dropDuplicates(),
                               "subscription_id")
