@@ -37,7 +37,8 @@ def billing_reconciliation(subscriptions: DataFrame, events: DataFrame, start: s
                       .otherwise("missing").alias("status")))
     around = F.sequence(F.date_sub("start_date", tolerated), F.date_add("start_date", tolerated))
     covered = subscriptions.select("user_id", "start_date").distinct().select("user_id", F.explode(around).alias("event_date"))
-    unbilled = days.join(covered, ["user_id", "event_date"], "left_anti").select(
+    # Seven rows per start are many more than their files suggest, so they must not be broadcast.
+    unbilled = days.join(covered.hint("merge"), ["user_id", "event_date"], "left_anti").select(
         F.lit(None).cast("bigint").alias("subscription_id"), "user_id", F.lit(None).cast("date").alias("start_date"),
         "event_date", F.lit(None).cast("int").alias("days_off"), F.lit("unbilled").alias("status"))
     return billed.unionByName(unbilled)

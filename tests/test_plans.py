@@ -6,9 +6,10 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
 from cohortflow import jobs
-from cohortflow.plans import funnel
+from cohortflow.plans import checks, funnel, significance
 from cohortflow.sources import tables
 from conftest import data_dir
 from helpers import assert_same_rows
@@ -73,3 +74,9 @@ def test_reactivation_window_is_not_per_user(spark):
     text = plan_text(jobs.reactivation_report(spark, data_dir("sf0.001")))
     windows = [line for line in text.splitlines() if line.startswith("Arguments") and "specifiedwindowframe" in line]
     assert windows and all("_part" in line for line in windows)
+
+
+def test_billed_days_are_not_broadcast(spark):
+    text = plan_text(jobs.billing_reconciliation(spark, data_dir("sf0.001")))
+    anti = [line for line in text.splitlines() if "LeftAnti" in line and "BroadcastHashJoin" in line]
+    assert "SortMergeJoin LeftAnti" in text and len(anti) <= 1  # the other one leaves out the most frequent users
