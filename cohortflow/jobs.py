@@ -520,19 +520,19 @@ def streaming_event_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Land the event stream with each delivered event stored once."""
     root = store_path(spark, "streaming_event_dedup", base_dir)
     query = landing.start_event_dedup(stream_source.event_stream(spark, base_dir),
-                                      f"{root}/events", f"{root}/checkpoint")
+                                      f"{root}/landed", f"{root}/batches")
     query.awaitTermination()
-    return landing.read_landed(spark, f"{root}/events")
+    return landing.read_landed(spark, f"{root}/landed")
 
 
 def streaming_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validate arriving events; returns the quarantined rows with their reason."""
     root = store_path(spark, "streaming_quarantine", base_dir)
     query = landing.start_quarantine(stream_source.event_stream(spark, base_dir),
-                                     tables.read_users(spark, base_dir), f"{root}/events",
-                                     f"{root}/checkpoint", PERIOD_START, PERIOD_END)
+                                     tables.read_users(spark, base_dir), f"{root}/landed",
+                                     f"{root}/batches", PERIOD_START, PERIOD_END)
     query.awaitTermination()
-    return landing.read_quarantined(spark, f"{root}/events")
+    return landing.read_quarantined(spark, f"{root}/landed")
 
 
 def streaming_step_dates_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
