@@ -31,8 +31,9 @@ THRESHOLD = 0.95
 CONFIDENCE = 5.0
 TILE_ROWS = 1024
 LEVELS = 15
-# Up to so many vectors: coordinates that name a bucket, and strongest coordinates they are chosen from.
-BUCKETS = ((1_000_000, 1, 5), (100_000_000, 2, 7), (float("inf"), 3, 8))
+# Coordinates that name a bucket, and strongest coordinates they are chosen from. The same for
+# tables of any size, so that a pair of vectors is found or missed whatever else is stored.
+BUCKETS = (1, 5)
 CODE = "dim int, keys array<bigint>, axes array<int>, signs binary, levels binary, factor double, low double, step double"
 
 
@@ -186,10 +187,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD, vec
     distinct = saved(rows.where("hash_a IS NOT NULL").groupBy("hash_a", "hash_b")
                      .agg(F.min("vec_id").alias("first_id"), F.count(F.lit(1)).alias("copies"), F.first("embedding").alias("embedding"))
                      .withColumn("node", F.monotonically_increasing_id()), "vector_distinct")
-    if buckets is None:
-        n = distinct.count()
-        buckets = next(choice for most, *choice in BUCKETS if n <= most)
-    named_by, strongest = buckets
+    named_by, strongest = buckets or BUCKETS
     coded = saved(distinct.select("node", "copies", "embedding", codes(F.col("embedding"), named_by, strongest).alias("code"))
                   .select("node", "copies", "embedding", "code.*"), "vector_codes")
     exact = coded.select("node", "copies", "embedding", "axes", F.when(F.col("dim") > 2 * F.size("axes"), named_by).otherwise(1).alias("named_by"))

@@ -139,3 +139,13 @@ def test_repeated_and_missing_vector_ids(spark):
     got = sorted(map(tuple, vector_groups.near_duplicate_vectors(table).collect()), key=str)
     assert got == [(1, 2, 1), (1, 2, 1), (None, 0, None), (None, 2, 1)]
     assert vector_groups.near_duplicate_vectors(table.limit(0)).count() == 0
+
+
+def test_same_vectors_link_in_tables_of_any_size(spark, monkeypatch):
+    # Two near vectors that share their strongest turned coordinate, but none of the next six.
+    turned = np.ones((2, 64))
+    turned[:, 0], turned[0, 1:7], turned[1, 7:13] = 1.2, 1.1, 1.1
+    vectors = turned @ vector_groups.rotation(64).T
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    monkeypatch.setattr(type(table), "count", lambda self: 2_000_000)
+    assert sorted(map(tuple, vector_groups.near_duplicate_vectors(table).collect())) == [(0, 1, 0), (1, 1, 0)]
