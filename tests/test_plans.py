@@ -80,3 +80,11 @@ def test_billed_days_are_not_broadcast(spark):
     text = plan_text(jobs.billing_reconciliation(spark, data_dir("sf0.001")))
     anti = [line for line in text.splitlines() if "LeftAnti" in line and "BroadcastHashJoin" in line]
     assert "SortMergeJoin LeftAnti" in text and len(anti) <= 1  # the other one leaves out the most frequent users
+
+
+def test_pairs_of_channels_are_spread_over_tasks(spark):
+    counts = spark.range(40).groupBy(F.concat(F.lit("channel "), "id").alias("acquisition_channel")).agg(
+        F.sum("id").alias("subscribed"), (F.sum("id") + 1).alias("signups"))
+    pairs = significance.pairwise_significance(counts)
+    assert pairs.select(F.spark_partition_id()).distinct().count() > 1
+    assert pairs.count() == 40 * 39 // 2
