@@ -7,6 +7,7 @@ equal the batch results over the whole table.
 
 from __future__ import annotations
 
+import os
 import shutil
 import tempfile
 
@@ -61,6 +62,25 @@ def test_dedup_lands_each_row_once(spark, arrival):
     assert_same_rows(landing.read_landed(spark, f"{work}/landed").collect(), raw.dropDuplicates().collect())
 
 
+@pytest.mark.parametrize("starter", [
+    landing.start_event_dedup,
+    lambda s, out, ck: landing.start_quarantine(s, tables.read_users(s.sparkSession, data_dir("sf0.001")), out, ck, START, END)])
+def test_landing_keeps_no_rows_in_state(spark, arrival, starter):
+    work = run_twice(spark, arrival, lambda s, w: starter(s, f"{w}/landed", f"{w}/ck"))
+    assert not os.path.exists(f"{work}/ck/state")
+
+
+def test_replayed_batch_adds_nothing(spark, arrival):
+    raw, path = arrival[0].limit(50), tempfile.mkdtemp(prefix="cohortflow-replay-") + "/landed"
+    # Made up for the test: a row without a time of receipt.
+    raw = raw.unionByName(raw.limit(1).withColumn("received_at", F.lit(None).cast("timestamp_ntz")))
+    rows = spark.createDataFrame(raw.collect(), raw.schema)
+    write = landing.land_new(path, tables.ddl(tables.RAW_EVENTS_COLUMNS), snapshot.dedupe_events)
+    for part in (rows.limit(20), rows, rows):
+        write(part, 0)
+    assert_same_rows(landing.read_landed(spark, path).collect(), rows.distinct().collect())
+
+
 def test_quarantine_splits_rows(spark, arrival):
     raw = arrival[0]
     users = tables.read_users(spark, data_dir("sf0.001"))
