@@ -19,6 +19,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortflow.operators.joins import join_to_keyed
 from cohortflow.plans.funnel import CHANNEL, STEPS
 from cohortflow.sources.tables import event_is
 
@@ -83,11 +84,12 @@ def check_event_window(events: DataFrame, start: str, end: str) -> DataFrame:
 def orphans(child: DataFrame, users: DataFrame, table: str, row_id: str) -> DataFrame:
     """Rows of ``child`` whose non-NULL user_id is not a user.
 
-    Unknown ids are found among the distinct ids first; only their rows are then fetched.
+    Unknown ids are found among the distinct ids first; only their rows are then fetched,
+    without sending all rows of a dominant account to one task.
     """
     rows = child.where(F.col("user_id").isNotNull()).select(row_id, "user_id")
     unknown = rows.select("user_id").distinct().join(users.select("user_id"), "user_id", "left_anti")
-    return rows.join(unknown, "user_id").select(
+    return join_to_keyed(rows, unknown, "user_id", "inner").select(
         F.lit(table).alias("table_name"), F.col(row_id).cast("long").alias("row_id"), "user_id")
 
 

@@ -88,3 +88,15 @@ def test_pairs_of_channels_are_spread_over_tasks(spark):
     pairs = significance.pairwise_significance(counts)
     assert pairs.select(F.spark_partition_id()).distinct().count() > 1
     assert pairs.count() == 40 * 39 // 2
+
+
+def test_events_of_one_unknown_account_are_spread_over_tasks(spark):
+    rows = spark.range(0, 8000, 1, 8).select(F.col("id").alias("event_id"), (F.col("id") % 1 + 7).alias("user_id"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = checks.orphans(rows, spark.range(5).select(F.col("id").alias("user_id")), "user_events", "event_id")
+        assert found.count() == 8000
+        assert found.select(F.spark_partition_id()).distinct().count() > 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
