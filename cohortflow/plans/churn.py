@@ -24,7 +24,7 @@ splits even a user holding a third of all rows over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortflow.functions.exact import pct_1dp
@@ -126,32 +126,53 @@ def survival_curve(subscriptions: DataFrame, as_of: str, alpha: float = 0.05, by
                         F.when(survives, F.pow("survival", 1 / spread)).alias("ci_high"))
 
 
+def log_rank_sums(days: Column) -> Column:
+    """``b, expected, variance`` of a log-rank test, from an array of ``day, ended_a, ended_b, churned`` in any order.
+
+    ``b`` is the size of the second group. The days are passed from the last to the
+    first, so what has ended so far is what was at risk. A day can have several entries.
+    """
+    def closed(state: Column) -> tuple[Column, Column]:
+        a, b, d = state["a"], state["b"], state["churned"]
+        n = a + b
+        return (state["expected"] + F.when(n > 0, d * a / n).otherwise(0.0),
+                state["variance"] + F.when(n > 1, d * a * b * (n - d) / (n * n * (n - 1))).otherwise(0.0))
+
+    def add(state: Column, entry: Column) -> Column:
+        same = state["day"] == entry["day"]
+        expected, variance = closed(state)
+        return F.struct(entry["day"].alias("day"), (state["a"] + entry["ended_a"]).alias("a"), (state["b"] + entry["ended_b"]).alias("b"),
+                        (F.when(same, state["churned"]).otherwise(0.0) + entry["churned"]).alias("churned"),
+                        F.when(same, state["expected"]).otherwise(expected).alias("expected"),
+                        F.when(same, state["variance"]).otherwise(variance).alias("variance"))
+
+    def finish(state: Column) -> Column:
+        expected, variance = closed(state)
+        return F.struct(state["b"].alias("b"), expected.alias("expected"), variance.alias("variance"))
+
+    zero = F.lit(0.0)
+    start = F.struct(F.lit(-1).alias("day"), *[zero.alias(name) for name in ("a", "b", "churned", "expected", "variance")])
+    return F.aggregate(F.sort_array(days, asc=False), start, add, finish)
+
+
 def retention_significance(subscriptions: DataFrame, as_of: str, baseline: str, alpha: float = 0.05,
                            by: str = CHANNEL) -> DataFrame:
     """Log-rank test of every other channel's subscription lifetimes against the baseline's.
 
     Subscriptions still active count as unfinished at ``as_of``; a positive ``z`` means
     that the channel churns faster. Lifetimes are whole days, so each channel shrinks to
-    one row per day before anything is compared, and the baseline's days are one array.
+    one row with an array of days, and is compared with the baseline's array in place.
     """
     days = lifetimes(subscriptions.where(F.col(by).isNotNull()), as_of, by)
-    base = days.where(F.col(by) == baseline).select(
-        F.collect_list(F.struct("day", F.lit(0).cast("long").alias("ended_a"), F.lit(0).cast("long").alias("churned_a"),
-                                F.col("ended").alias("ended_b"), F.col("churned").alias("churned_b")))).scalar()
-    others = days.where(F.col(by) != baseline)
-    own = others.select(by, "day", F.col("ended").alias("ended_a"), F.col("churned").alias("churned_a"),
-                        F.lit(0).cast("long").alias("ended_b"), F.lit(0).cast("long").alias("churned_b"))
-    both = (own.unionByName(others.select(by).distinct().select(by, F.inline(base)))
-            .groupBy(by, "day").agg(*[F.sum(c).alias(c) for c in own.columns[2:]]))
-    later = Window.partitionBy(by).orderBy(F.col("day").desc())
-    at_risk = both.select(by, (F.col("churned_a") + F.col("churned_b")).cast("double").alias("d"), "ended_a", "ended_b", "churned_a",
-                          F.sum("ended_a").over(later).cast("double").alias("a"),
-                          F.sum("ended_b").over(later).cast("double").alias("b"))
-    n, d = F.col("a") + F.col("b"), F.col("d")
-    sums = at_risk.groupBy(by).agg(
-        F.sum("ended_a").alias("subscriptions_a"), F.sum("ended_b").alias("_baseline"), F.sum("churned_a").alias("churned_a"),
-        F.sum(d * F.col("a") / n).alias("expected_a"),
-        F.sum(F.when(n > 1, d * F.col("a") * F.col("b") * (n - d) / (n * n * (n - 1))).otherwise(0.0)).alias("_variance"))
+    none = F.lit(0).cast("long")
+    own = F.struct("day", F.col("ended").alias("ended_a"), none.alias("ended_b"), "churned")
+    theirs = F.struct("day", none.alias("ended_a"), F.col("ended").alias("ended_b"), "churned")
+    base = days.where(F.col(by) == baseline).agg(F.collect_list(theirs).alias("_base"))  # one row
+    channels = days.where(F.col(by) != baseline).groupBy(by).agg(
+        F.sum("ended").alias("subscriptions_a"), F.sum("churned").alias("churned_a"), F.collect_list(own).alias("_own"))
+    sums = (channels.crossJoin(F.broadcast(base)).withColumn("_sums", log_rank_sums(F.concat("_own", "_base")))
+            .select(by, "subscriptions_a", "churned_a", F.col("_sums.b").alias("_baseline"),
+                    F.col("_sums.expected").alias("expected_a"), F.col("_sums.variance").alias("_variance")))
     tested = sums.where(F.col("_baseline") > 0).withColumn("z", F.when(
         F.col("_variance") > 0, (F.col("churned_a") - F.col("expected_a")) / F.sqrt("_variance")).otherwise(0.0))
     return (tested.withColumn("p_value", two_sided_p_value(F.col("z")))

@@ -100,3 +100,7 @@ def test_events_of_one_unknown_account_are_spread_over_tasks(spark):
         assert found.select(F.spark_partition_id()).distinct().count() > 1
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_baseline_days_are_not_repeated_as_rows_per_channel(spark):
+    assert "Generate" not in plan_text(jobs.retention_significance(spark, data_dir("sf0.001")))
