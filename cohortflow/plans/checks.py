@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from cohortflow.operators.joins import join_to_keyed
 from cohortflow.plans.funnel import CHANNEL, STEPS
+from cohortflow.sources.snapshot import dedupe_events
 from cohortflow.sources.tables import event_is
 
 # Required (NOT NULL) columns of each table, in schema order.
@@ -206,7 +207,7 @@ def validation_summary(users: DataFrame, events: DataFrame, subscriptions: DataF
 def late_event_report(raw_events: DataFrame, late_days: int = 7) -> DataFrame:
     """Per event day: distinct rows, rows that arrived more than ``late_days`` days late,
     and the longest delay in whole days."""
-    rows = raw_events.where(F.col("event_date").isNotNull()).dropDuplicates()
+    rows = dedupe_events(raw_events.where(F.col("event_date").isNotNull()))
     late_from = F.date_add(F.col("event_date"), late_days + 1).cast("timestamp_ntz")
     return rows.groupBy("event_date").agg(
         F.count(F.lit(1)).alias("total_rows"),

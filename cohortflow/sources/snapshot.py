@@ -22,7 +22,7 @@ from collections.abc import Mapping, Sequence
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortflow.operators.joins import join_to_keyed
@@ -37,9 +37,19 @@ COMMIT = "version string, committed_at string, tables map<string,string>, upto s
 EVENT_FIELDS = [name for name, _ in EVENTS_COLUMNS]
 
 
-def dedupe_events(raw_events: DataFrame) -> DataFrame:
-    """One row per distinct delivered row (all columns compared, NULLs equal)."""
-    return raw_events.dropDuplicates()
+def dedupe_events(raw_events: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """One row per distinct delivered row that is not in ``stored`` (all columns compared, NULLs equal).
+
+    Copies are found by sorting, which spills in order. Nearly all events differ, so
+    a hash table of them, as ``dropDuplicates`` builds, would outgrow a task's memory.
+    """
+    columns = raw_events.columns
+    rows = raw_events.withColumn("_new", F.lit(True))
+    if stored is not None:
+        rows = rows.unionByName(stored.select(*columns, F.lit(False).alias("_new")))
+    copies = Window.partitionBy(*columns).orderBy("_new")
+    return (rows.withColumn("_copy", F.row_number().over(copies))
+            .where((F.col("_copy") == 1) & F.col("_new")).select(*columns))
 
 
 def _first_failure(tests: Sequence[tuple[str, Column]]) -> Column:
@@ -316,7 +326,7 @@ def ingest_snapshot(spark: SparkSession, raw_users: DataFrame, raw_events: DataF
     kept_users = users.where(F.col("reason").isNull()).select("user_id")
 
     # Most events already fail on a NULL or the step name; only the others need their user.
-    events = raw_events.dropDuplicates().withColumn("reason", F.coalesce(
+    events = dedupe_events(raw_events).withColumn("reason", F.coalesce(
         _first_failure([("null_event_id", F.col("event_id").isNull())]), value_failure(steps))).checkpoint()
     fit = known_user_flag(events.where(F.col("reason").isNull()).drop("reason"), kept_users)
     fit = flag_key_conflicts(fit, "event_id", events).withColumn("reason", _first_failure([

@@ -35,7 +35,7 @@ def land_new(path: str, schema: str, finish: Callable[[DataFrame], DataFrame],
         else:
             span = batch.agg(F.min(received).cast("string"), F.max(received).cast("string")).first()
             first, last = (F.lit(moment).cast("timestamp_ntz") for moment in span)
-            batch = batch.subtract(stored.where(received.isNull() | received.between(first, last)))
+            batch = dedupe_events(batch, stored.where(received.isNull() | received.between(first, last)))
         finish(batch).write.mode("append").partitionBy(*partition_by).parquet(path)
     return write
 

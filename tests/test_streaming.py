@@ -81,6 +81,18 @@ def test_replayed_batch_adds_nothing(spark, arrival):
     assert_same_rows(landing.read_landed(spark, path).collect(), rows.distinct().collect())
 
 
+@pytest.mark.parametrize("again", [False, True])
+def test_copies_are_found_without_a_hash_table_of_all_events(spark, capsys, again):
+    # Made up for the test: copies, and rows that differ in a NULL only.
+    rows = spark.createDataFrame([(1, 7, "signup"), (1, 7, "signup"), (1, None, "signup"), (1, None, "signup"), (None, 7, None)],
+                                 "event_id long, user_id long, event_name string")
+    stored = rows.where("user_id IS NULL") if again else None
+    distinct = snapshot.dedupe_events(rows, stored)
+    assert_same_rows(distinct.collect(), [(1, 7, "signup"), (None, 7, None)] + [(1, None, "signup")] * (not again))
+    distinct.explain()
+    assert "HashAggregate" not in capsys.readouterr().out
+
+
 def test_quarantine_splits_rows(spark, arrival):
     raw = arrival[0]
     users = tables.read_users(spark, data_dir("sf0.001"))
