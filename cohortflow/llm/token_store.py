@@ -16,16 +16,18 @@ Both are Parquet, so every storage that Spark writes to will do.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
+import re
 import zlib
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import islice
+from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -35,17 +37,32 @@ SEGMENT_BYTES = 4 << 20
 DICTIONARY_BYTES = 64 << 10
 SAMPLE_DOCUMENTS = 2000
 SAMPLE_CHARS = 8000
-CACHED_WORDS = 600_000
+CACHED_PIECES = 600_000
 CACHED_LENGTH = 64
+BLOCK_WORDS = 20_000
+BATCH_BYTES = 16 << 20
 SEGMENT_SCHEMA = ("part int, first long, dictionary_sha256 string, doc_ids array<long>, offsets array<long>, "
                   "n_tokens array<long>, data binary")
 
+# How tokenizers with word ends commonly split words: contractions, letters, single digits, other symbols.
+SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+# The same for characters that Unicode normalisation leaves alone. Any other character may change
+# the one before it or belong to its run, so it stays together with that piece and the rest of the word.
+LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+SYMBOLS = r"!-/:-@\[-`{-~¡-§©«¬®°±¶·»¿×÷‐-‧€"
+PLAIN = f"[{LETTERS}0-9{SYMBOLS}]"
+OTHER = rf"[^{LETTERS}0-9{SYMBOLS} \t\r\n][^ \t\r\n]*"
+PIECES = re.compile(f"(?:[{LETTERS}]+|'(?:[sStTmMdD]|[rRvV][eE]|[lL][lL])|[0-9]|[{SYMBOLS}]+)(?:{OTHER})?|{OTHER}")
+PLAIN_PIECE = re.compile(f"{PLAIN}+")
 
-class WordEncoder(dict):
-    """Encodes texts word by word, as the tokenizer would in one go, with a bounded cache.
+
+class WordEncoder:
+    """Encodes many texts at once: each distinct word once, from a bounded cache of its pieces.
 
     Valid for tokenizers that drop white space before merging, such as those with
-    word-end markers: no token crosses a space or a line break.
+    word-end markers: no token crosses a space or a line break. If the tokenizer also
+    splits words by ``SPLIT_PATTERN``, words are cut at its borders first, so that a
+    word with another comma or quote behind it is not merged again.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -54,23 +71,51 @@ class WordEncoder(dict):
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
-        self.typecode = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
-
-    def encode(self, text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
-        new = [w for w in set(words) if w not in self]
-        if len(self) > CACHED_WORDS:  # the words met first are the most frequent ones; keep those
-            needed = set(words)
-            for word in list(islice(self, CACHED_WORDS // 2, None)):
-                if word not in needed:
-                    del self[word]
-        coded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.update((w, array(self.typecode, e.ids).tobytes()) for w, e in zip(new, coded))
-        data = b"".join(map(self.__getitem__, words))
-        for word in new:
-            if len(word) > CACHED_LENGTH:
-                del self[word]
-        return data
+        self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.ids: dict[str, bytes] = {}
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        plain = "".join(re.findall(PLAIN, "".join(map(chr, range(0x2060)))))
+        self.splits = bool(suffix and json.dumps(SPLIT_PATTERN) in tokenizer_json and self.tokenizer.normalizer
+                           and self.tokenizer.normalizer.normalize_str(plain) in (plain, plain.lower()))
+        self.pieces = PIECES if self.splits else re.compile("(?s:.+)")
+        if self.splits:
+            self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
+            self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text as little-endian integers of ``dtype``; NULL counts as empty."""
+        words = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+        numbered = words.flatten().dictionary_encode()
+        distinct = numbered.dictionary.to_pylist()
+        blocks = (self._encode_words(distinct[i:i + BLOCK_WORDS]) for i in range(0, len(distinct), BLOCK_WORDS))
+        ids = pa.array(chain.from_iterable(blocks), pa.large_binary(), size=len(distinct))
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids.take(numbered.indices)), pa.scalar(b"", pa.large_binary()))
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        if len(self.ids) > CACHED_PIECES:  # the pieces met first are the most frequent ones; keep those
+            for piece in list(islice(self.ids, CACHED_PIECES // 2, None)):
+                del self.ids[piece]
+        cut = list(map(self.pieces.findall, words))
+        new = list(set(chain.from_iterable(cut)).difference(self.ids))
+        self._merge(new)
+        coded = [b"".join(map(self.ids.__getitem__, pieces)) for pieces in cut]
+        for piece in new:
+            if len(piece) > CACHED_LENGTH:
+                del self.ids[piece]
+        return coded
+
+    def _merge(self, pieces: list[str]) -> None:
+        """Encode new pieces: those of plain characters in one go, cut after each word end, others one by one."""
+        plain = [p for p in pieces if PLAIN_PIECE.fullmatch(p)] if self.splits else []
+        if plain:
+            [coded] = self.tokenizer.encode_batch_fast([" ".join(plain)], add_special_tokens=False)
+            ids = np.array(coded.ids, dtype=self.dtype)
+            ends = ((np.flatnonzero(self.ends_word[ids]) + 1) * self.dtype.itemsize).tolist()
+            data = ids.tobytes()
+            self.ids.update((p, data[a:b]) for p, a, b in zip(plain, [0, *ends[:-1]], ends, strict=True))
+            pieces = [p for p in pieces if p not in self.ids]
+        coded = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
+        self.ids.update((p, np.array(e.ids, dtype=self.dtype).tobytes()) for p, e in zip(pieces, coded))
 
 
 @lru_cache(maxsize=2)
@@ -88,8 +133,8 @@ def train_dictionary(documents: DataFrame, tokenizer_json: str, end_id: int = EN
     keys = short.select("key").distinct().orderBy("key").limit(SAMPLE_DOCUMENTS)
     texts = short.join(F.broadcast(keys), "key").dropDuplicates(["key"]).orderBy("key").collect()
     encoder = _encoder(tokenizer_json)
-    end = array(encoder.typecode, [end_id]).tobytes()
-    samples = [encoder.encode(r["text"]) + end for r in texts]
+    end = np.array([end_id], dtype=encoder.dtype).tobytes()
+    samples = [ids + end for ids in encoder.encode(pa.array([r["text"] for r in texts], pa.string())).to_pylist()]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
     except zstandard.ZstdError:
@@ -109,7 +154,7 @@ def write_token_store(documents: DataFrame, path: str, tokenizer_json: str, end_
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer_json)
-        end = array(encoder.typecode, [end_id]).tobytes()
+        end = np.array([end_id], dtype=encoder.dtype).tobytes()
         compress = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary)).compress
         part, first, ids, offsets, counts, data = 0, 0, [], [], [], bytearray()
 
@@ -121,15 +166,18 @@ def write_token_store(documents: DataFrame, path: str, tokenizer_json: str, end_
                 ["part", "first", "dictionary_sha256", "doc_ids", "offsets", "n_tokens", "data"])
 
         for batch in batches:
-            for doc_id, text, in_part in zip(*batch.columns):
-                part, coded = in_part.as_py(), encoder.encode(text.as_py() or "") + end
-                ids.append(doc_id.as_py())
-                offsets.append(len(data))
-                counts.append(len(coded) // len(end))
-                data += compress(coded)
-                if len(data) >= SEGMENT_BYTES:
-                    yield row()
-                    first, ids, offsets, counts, data = first + sum(counts), [], [], [], bytearray()
+            rows = max(1, batch.num_rows * BATCH_BYTES // max(1, batch.nbytes))
+            for at in range(0, batch.num_rows, rows):
+                doc_ids, texts, parts = batch.slice(at, rows).columns
+                for doc_id, text_ids, in_part in zip(doc_ids, encoder.encode(texts), parts):
+                    part, coded = in_part.as_py(), text_ids.as_py() + end
+                    ids.append(doc_id.as_py())
+                    offsets.append(len(data))
+                    counts.append(len(coded) // len(end))
+                    data += compress(coded)
+                    if len(data) >= SEGMENT_BYTES:
+                        yield row()
+                        first, ids, offsets, counts, data = first + sum(counts), [], [], [], bytearray()
         if ids:
             yield row()
 

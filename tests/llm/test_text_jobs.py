@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import json
 import os
 import random
 import re
@@ -9,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
@@ -76,6 +78,28 @@ def test_token_store_returns_what_the_tokenizer_gives(spark, documents):
     assert not found
 
 
+@pytest.mark.parametrize("split", [token_store.SPLIT_PATTERN, r"\S+"])
+def test_word_encoder_equals_the_tokenizer_on_odd_characters(split):
+    """Random strings, made up for this test, of marks that join the letter before, symbols, contractions and white space."""
+    with open(tokenizer_file(WORD_TOKENIZER)) as file:
+        data = file.read().replace(json.dumps(token_store.SPLIT_PATTERN), json.dumps(split))
+    encoder, public = token_store.WordEncoder(data), Tokenizer.from_str(data)
+    assert encoder.splits == (split == token_store.SPLIT_PATTERN)
+    public.encode_special_tokens = True
+    characters = "aAeEsStTrRvVlLmMdDHIk''.,=<>012   \t\n\réÉßµªº²½\xa0\xad\x85\x1c\x0b\x00‘’“”…—\u0338\u0331\u0301\u0307\u2003\u200bİſ\u212aΣς漢😀"
+    pick = random.Random(11)
+    texts = ["".join(pick.choices(characters[:45 if i % 3 else None], k=pick.randrange(50))) for i in range(3000)]
+    expected = [np.array(public.encode(t, add_special_tokens=False).ids, "<u2").tobytes() for t in texts]
+    assert encoder.encode(pa.array([None, *texts])).to_pylist() == [b"", *expected]
+
+
+def test_word_encoder_merges_a_word_once_whatever_stands_around_it():
+    with open(tokenizer_file(WORD_TOKENIZER)) as file:
+        encoder = token_store.WordEncoder(file.read())
+    encoder.encode(pa.array(["harbour, harbour. (harbour) “harbour”", "harbour's\nharbour!"]))
+    assert sorted(encoder.ids) == sorted(["harbour", ",", ".", "(", ")", "“", "”", "'s", "!"])
+
+
 def test_token_store_of_an_empty_table(spark, documents):
     with open(tokenizer_file(WORD_TOKENIZER)) as file:
         data = file.read()
